@@ -1,0 +1,15 @@
+"""Every read job equals its independently written SQL, on the regular and the odd tables."""
+
+import pytest
+
+from forumlens.plans import reads
+from forumlens.plans import sql as reference
+from tests.compare import assert_same
+
+JOBS = [name for name in reference.names() if hasattr(reads, name)]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_read_job_matches_sql(spark, sf001, odd, name):
+    for base in (sf001, odd):
+        assert_same(getattr(reads, name)(spark, base), base, reference.statement(name), f"{name}@{base}")
