@@ -22,7 +22,13 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     """Number all rows 1, 2, ... in ``order`` without gathering them in one task.
 
     ``order`` must be a total order over the rows (end it with a unique column).
+    Up to ``SMALL_TOP_N`` rows are numbered by one ordered window; more rows are
+    range-partitioned and checkpointed, so the per-range counts and the numbering
+    read the same partitioning even if a task is retried.
     """
+    if df.count() <= SMALL_TOP_N:
+        # A bounded number of rows: one ordered window is cheaper than a range pass.
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     numbered = materialize(

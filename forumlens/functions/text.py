@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def fold_text(value: str | None) -> str | None:
@@ -21,7 +22,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
