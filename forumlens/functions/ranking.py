@@ -71,3 +71,23 @@ def first_per_key(df: DataFrame, key: str, order_col: str = "id") -> DataFrame:
     lowest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_col).alias(order_col))
     # Joining on the (key, order) pair keeps a prolific key from landing in one task.
     return df.join(lowest, [key, order_col], "left_semi")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` over rows with a lower ``order_col`` (null for the first).
+
+    Rows are range-partitioned by ``order_col``; each range takes the maxima of
+    the ranges below it from a small per-range table and runs a window over
+    its own rows only, so no task sees more than one range.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = materialize(df.repartitionByRange(parts, F.col(order_col)).withColumn("_part", F.spark_partition_id()))
+    lower = (ranged.groupBy("_part").agg(F.max(value_col).alias("_part_max"))
+             .withColumn("_below", F.max("_part_max").over(
+                 Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+             .select("_part", "_below"))
+    within = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(lower), "_part")
+            .withColumn(out_col, F.greatest(F.col("_below"), F.max(value_col).over(within)))
+            .drop("_part", "_below"))
