@@ -7,8 +7,6 @@ refused before any job runs.  Only Parquet footers are touched by the check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -68,24 +66,38 @@ def read_batch(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base, name), BATCH_TABLES[name], name)
 
 
-@dataclass(frozen=True)
 class Forum:
-    """The five store tables as DataFrames, exactly as stored (repeats and nulls kept)."""
+    """The five store tables as DataFrames, exactly as stored (repeats and nulls kept).
+
+    Built from DataFrames, or from a folder with ``load``; a loaded table is
+    read (and its schema checked) the first time a job touches it.
+    """
 
-    users: DataFrame
-    questions: DataFrame
-    question_follows: DataFrame
-    question_likes: DataFrame
-    replies: DataFrame
+    def __init__(self, users: DataFrame | None = None, questions: DataFrame | None = None,
+                 question_follows: DataFrame | None = None, question_likes: DataFrame | None = None,
+                 replies: DataFrame | None = None, *, spark: SparkSession | None = None, base: str | None = None):
+        self._frames = {"users": users, "questions": questions, "question_follows": question_follows,
+                        "question_likes": question_likes, "replies": replies}
+        self._spark, self._base = spark, base
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Forum":
-        return cls(**{name: read_forum_table(spark, base, name) for name in FORUM_TABLES})
+        return cls(spark=spark, base=base)
 
     def table(self, name: str) -> DataFrame:
         if name not in FORUM_TABLES:
             raise ValueError(f"unknown forum table {name!r}; expected one of {sorted(FORUM_TABLES)}")
-        return getattr(self, name)
+        if self._frames[name] is None:
+            if self._base is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = read_forum_table(self._spark, self._base, name)
+        return self._frames[name]
+
+    users = property(lambda self: self.table("users"))
+    questions = property(lambda self: self.table("questions"))
+    question_follows = property(lambda self: self.table("question_follows"))
+    question_likes = property(lambda self: self.table("question_likes"))
+    replies = property(lambda self: self.table("replies"))
 
     def items(self):
         return [(name, self.table(name)) for name in FORUM_TABLES]
