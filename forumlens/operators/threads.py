@@ -71,8 +71,8 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> Chains:
             F.when(F.col("t_status") == OK, F.lit(OK)).otherwise(F.lit(MISSING)).alias("status"),
             F.when(F.col("t_id").isNull(), F.col("ptr")).when(F.col("t_status") == MISSING, F.col("t_blocker"))
             .alias("blocker_id"))
-        still = materialize(step.where(F.col("t_status") == "active").select(
-            "id", F.col("t_ptr").alias("ptr"), (F.col("dist") + F.col("t_dist")).alias("dist")))
+        still = step.where(F.col("t_status") == "active").select(
+            "id", F.col("t_ptr").alias("ptr"), (F.col("dist") + F.col("t_dist")).alias("dist"))
         remaining = still.count()
         if remaining == pending:
             active = still

@@ -56,10 +56,10 @@ def seed_forum_from_imports(spark: SparkSession, base: str, out: str | None = No
     f = Forum.load(spark, base)
     step1 = imports.import_questions_by_author_name(f.users, f.questions, read_batch(spark, base, "question_imports"))
     questions = write_new(step1.tables["questions"], f"{out}/questions")
-    write_new(step1.refused, f"{out}/refused/questions")
+    refused1 = write_new(step1.refused, f"{out}/refused/questions")
     step2 = imports.import_replies_by_natural_key(f.users, questions, f.replies, read_batch(spark, base, "reply_imports"))
     write_new(step2.tables["replies"], f"{out}/replies")
-    write_new(step2.refused, f"{out}/refused/replies")
+    refused2 = write_new(step2.refused, f"{out}/refused/replies")
     step3 = imports.import_edges_by_natural_key(f.users, questions, f.question_follows, f.question_likes,
                                                 read_batch(spark, base, "edge_imports"))
     for name in ("question_follows", "question_likes"):
@@ -77,8 +77,8 @@ def seed_forum_from_imports(spark: SparkSession, base: str, out: str | None = No
         F.when(F.col("reason") == "invalid_kind", F.lit("invalid_kind")).otherwise(F.col("kind")).alias("k")
     ).agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [
-        ("questions", a1, count(step1.refused)),
-        ("replies", a2, count(step2.refused)),
+        ("questions", a1, count(refused1)),
+        ("replies", a2, count(refused2)),
         ("question_follows", per_kind.get("follow", 0), refused_kind.get("follow", 0)),
         ("question_likes", per_kind.get("like", 0), refused_kind.get("like", 0)),
         ("invalid_kind", 0, refused_kind.get("invalid_kind", 0)),
