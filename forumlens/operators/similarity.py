@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.rows import once_by_id
+from forumlens.sources.sinks import materialize
 
 # 40 bands of 4 hashes: a pair with Jaccard 0.5 meets in some band with
 # probability 1 - (1 - 0.5**4)**40, about 0.92; at 0.2 about 0.06.
@@ -66,7 +67,8 @@ def similar_users_by_likes(likes: DataFrame, threshold: float = 0.5, min_likes:
     """User pairs (user_a < user_b) whose liked-question sets have Jaccard >= ``threshold``."""
     sets = liked_sets(likes)
     big = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_likes)
-    sets = sets.join(big, "user_id", "left_semi")
+    # Read three times below (signatures and both sides of the exact check): computed once.
+    sets = materialize(sets.join(big, "user_id", "left_semi"))
     pairs = candidate_pairs(minhash_signatures(sets, "user_id", "question_id", bands * rows), "user_id", bands, rows)
     scored = exact_jaccard(pairs, sets, "user_id", "question_id")
     return scored.where(F.col("jaccard") >= threshold).select(
@@ -79,11 +81,11 @@ def co_liked_question_pairs(likes: DataFrame, min_common: int = 5) -> DataFrame:
     Questions with fewer than ``min_common`` likers cannot qualify and are
     dropped first, then users left with fewer than two questions.
     """
-    sets = liked_sets(likes)
+    sets = materialize(liked_sets(likes))
     popular = sets.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
     sets = sets.join(popular, "question_id", "left_semi")
     active = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    sets = sets.join(active, "user_id", "left_semi")
+    sets = materialize(sets.join(active, "user_id", "left_semi"))
     left = sets.select("user_id", F.col("question_id").alias("question_a"))
     right = sets.select("user_id", F.col("question_id").alias("question_b"))
     pairs = left.join(right, "user_id").where(F.col("question_a") < F.col("question_b"))
