@@ -118,3 +118,21 @@ def author_influence_rank(likes: DataFrame, questions: DataFrame) -> DataFrame:
     """PageRank of the graph where each like links the liker to the liked question's author."""
     ranks = pagerank(like_influence_edges(likes, questions))
     return ranks.select(F.col("node").alias("user_id"), "score")
+
+
+def user_reply_reach(replies: DataFrame) -> DataFrame:
+    """Per user on the reply network: replies sent to and received from other reply authors.
+
+    One row per user on at least one who-replied-to-whom edge: replies_sent
+    (their replies whose parent is stored), replies_received (stored replies
+    answering theirs), users_answered and answered_by (distinct counterparts,
+    self included when a user answers their own reply).
+    """
+    edges = reply_network_edges(replies)
+    sent = edges.groupBy(F.col("from_user").alias("user_id")).agg(
+        F.sum("num_replies").alias("replies_sent"), F.count(F.lit(1)).alias("users_answered"))
+    got = edges.groupBy(F.col("to_user").alias("user_id")).agg(
+        F.sum("num_replies").alias("replies_received"), F.count(F.lit(1)).alias("answered_by"))
+    both = sent.join(got, "user_id", "full")
+    return both.select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                    for c in ("replies_sent", "replies_received", "users_answered", "answered_by")])

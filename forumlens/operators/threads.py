@@ -179,3 +179,27 @@ def cross_question_replies(replies: DataFrame) -> DataFrame:
             .join(parents, F.col("parent_id") == F.col("_pid"))
             .where(F.col("question_id") != F.col("parent_question_id"))
             .select("id", "question_id", "parent_id", "parent_question_id"))
+
+
+def largest_threads(replies: DataFrame, questions: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """The n well-formed threads with the most replies, ties by the lowest root id.
+
+    One row per kept thread: rank, root_id, question_id, title (one stored
+    version, null when the question is missing), root_user_id and the root
+    author's names (null when missing), num_replies, num_users, max_depth.
+    """
+    from forumlens.functions.ranking import top_n
+
+    nodes = thread_nodes(replies)
+    sizes = thread_participants(replies)
+    ranked = top_n(sizes, [F.col("num_replies").desc(), F.col("root_id").asc()], n)
+    roots = nodes.select(F.col("id").alias("root_id"), F.col("user_id").alias("root_user_id"))
+    titles = (questions.select(F.col("id").alias("question_id"), "title").where(F.col("question_id").isNotNull())
+              .join(ranked.select("question_id"), "question_id", "left_semi")
+              .groupBy("question_id").agg(F.min("title").alias("title")))
+    names = users.select(F.col("id").alias("root_user_id"), F.col("f_name").alias("author_f_name"),
+                         F.col("l_name").alias("author_l_name"))
+    out = (ranked.join(roots, "root_id", "left").join(titles, "question_id", "left")
+           .join(names, "root_user_id", "left"))
+    return out.select("rank", "root_id", "question_id", "title", "root_user_id", "author_f_name", "author_l_name",
+                      "num_replies", "num_users", "max_depth")

@@ -19,3 +19,7 @@ def user_reply_components(spark: SparkSession, base: str) -> DataFrame:
 def author_influence_rank(spark: SparkSession, base: str) -> DataFrame:
     return graph.author_influence_rank(read_forum_table(spark, base, "question_likes"),
                                        read_forum_table(spark, base, "questions"))
+
+
+def user_reply_reach(spark: SparkSession, base: str) -> DataFrame:
+    return graph.user_reply_reach(read_forum_table(spark, base, "replies"))

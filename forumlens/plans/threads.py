@@ -34,3 +34,11 @@ def thread_participants(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_question_replies(spark: SparkSession, base: str) -> DataFrame:
     return threads.cross_question_replies(_replies(spark, base))
+
+
+def largest_threads(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ten largest well-formed threads with their question titles and root authors."""
+    from forumlens.sources.tables import Forum
+
+    f = Forum.load(spark, base)
+    return threads.largest_threads(f.replies, f.questions, f.users, n)

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results as multisets."""
+"""Run SQL statements in DuckDB over the same Parquet tables and compare results as multisets."""
 
 from __future__ import annotations
 
