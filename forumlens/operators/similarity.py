@@ -7,7 +7,9 @@ minimum hashes, so only users whose sets agree on all of them share a bucket;
 a hot question alone never puts its whole audience in one bucket.
 
 Co-liked questions: the exact count of common likers per question pair, from
-the likes of users who like two or more qualifying questions.
+the likes of users who like two or more qualifying questions.  Both jobs
+enumerate pairs inside groups (a user's questions, an LSH bucket's users) with
+``pairs_within_groups``, which spreads a huge group over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.functions.pairs import pairs_within_groups
 from forumlens.functions.rows import once_by_id
 from forumlens.sources.sinks import materialize
 
@@ -43,9 +46,7 @@ def candidate_pairs(signatures: DataFrame, key: str, bands: int, rows: int) -> D
         for b in range(bands)
     ])
     keyed = signatures.select(key, F.explode(buckets).alias("_b")).select(key, "_b.band", "_b.bucket")
-    left = keyed.select(F.col(key).alias("a"), "band", "bucket")
-    right = keyed.select(F.col(key).alias("b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return pairs_within_groups(keyed, ["band", "bucket"], key).select("a", "b").distinct()
 
 
 def exact_jaccard(pairs: DataFrame, sets: DataFrame, key: str, item: str) -> DataFrame:
@@ -86,9 +87,7 @@ def co_liked_question_pairs(likes: DataFrame, min_common: int = 5) -> DataFrame:
     sets = sets.join(popular, "question_id", "left_semi")
     active = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     sets = materialize(sets.join(active, "user_id", "left_semi"))
-    left = sets.select("user_id", F.col("question_id").alias("question_a"))
-    right = sets.select("user_id", F.col("question_id").alias("question_b"))
-    pairs = left.join(right, "user_id").where(F.col("question_a") < F.col("question_b"))
+    pairs = pairs_within_groups(sets, ["user_id"], "question_id", a="question_a", b="question_b")
     return (pairs.groupBy("question_a", "question_b").agg(F.count(F.lit(1)).alias("common_likers"))
             .where(F.col("common_likers") >= min_common)
             .select("question_a", "question_b", F.col("common_likers").cast("bigint")))
