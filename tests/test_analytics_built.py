@@ -132,6 +132,7 @@ def test_components_match_union_find(spark):
 def test_recommendations_skip_liked_questions(spark):
     rng = random.Random(4)
     pairs = [(u, q) for u in range(80) for q in rng.sample(range(40), 8)]
+    pairs += [(500, q) for q in range(33)]
     likes = likes_frame(spark, pairs)
     questions = spark.createDataFrame([(q, f"t{q}", "b", 1) for q in range(40)], QUESTIONS)
     recs = learning.recommend_questions(likes, questions, k=5).collect()
@@ -141,6 +142,8 @@ def test_recommendations_skip_liked_questions(spark):
     for r in recs:
         per_user[r["user_id"]].append(r["rank"])
     assert all(sorted(v) == list(range(1, 6)) for v in per_user.values())
+    heavy = {r["question_id"] for r in recs if r["user_id"] == 500}
+    assert len(heavy) == 5 and heavy <= set(range(33, 40))
 
 
 def test_like_prediction_beats_the_mean_on_held_out_questions(spark):
