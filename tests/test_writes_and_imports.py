@@ -105,3 +105,13 @@ def test_edge_imports_split_ids_by_kind(spark):
     got = sorted((r["seq"], r["kind"], r["id"], r["user_id"], r["question_id"]) for r in result.accepted.collect())
     assert got == [(1, "follow", 6, 1, 3), (2, "like", 7, 2, 2), (4, "like", 8, 3, 3)]
     assert sorted((r["seq"], r["reason"]) for r in result.refused.collect()) == [(3, "invalid_kind"), (5, "unknown_user")]
+
+
+def test_bulk_insert_numbers_rows_and_refuses_missing_fields(spark):
+    f = forum(spark, EDGE)
+    rows = spark.createDataFrame([(3, "c", 1, None, 2), (1, "a", 1, 1, 2), (2, None, 1, None, 2)],
+                                 "seq bigint, body string, question_id bigint, parent_id bigint, user_id bigint")
+    result = writes.bulk_insert("replies", f.replies, rows)
+    assert [(r["seq"], r["id"], r["body"]) for r in result.inserted.orderBy("seq").collect()] == [(1, 6, "a"), (3, 7, "c")]
+    assert [r["seq"] for r in result.refused.collect()] == [2]
+    assert result.table.count() == 7
