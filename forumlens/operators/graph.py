@@ -74,16 +74,16 @@ def like_influence_edges(likes: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 10, per_checkpoint: int = 2) -> DataFrame:
     """Stationary PageRank of a weighted directed graph ``(src, dst, weight)``: ``(node, score)``.
 
     Nodes without outgoing edges spread their score uniformly, as does the
     teleport.  With both uniform, the PageRank vector is the normalised
     solution of ``x = damping * P^T x + (1 - damping) / N`` where P leaves
     dangling rows empty, so each round is one join and one aggregation with no
-    global sum; the vector is normalised once at the end.  Every round is
-    checkpointed; every ``check_every`` rounds the L1 change is compared with
-    ``tol``.
+    global sum; the vector is normalised once at the end.  The state is
+    checkpointed every ``per_checkpoint`` rounds, and every ``check_every``
+    rounds the L1 change is compared with ``tol``.
     """
     spark = edges.sparkSession
     edges = materialize(edges)
@@ -97,14 +97,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     teleport = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
-        flow = (share.join(x.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("inflow")))
-        return nodes.join(flow, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+        flow = share.join(x.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("inflow"))
+        # Every node takes part, with zero inflow when nothing links to it.
+        every = flow.unionByName(nodes.select("node", F.lit(0.0).alias("inflow")))
+        return every.groupBy("node").agg(
+            (F.lit(teleport) + F.lit(damping) * F.sum("inflow")).alias("x"))
 
     x = materialize(nodes.withColumn("x", F.lit(1.0 / n)))
     for round_no in range(1, max_rounds + 1):
-        before, x = x, materialize(step(x))
+        before, x = x, step(x)
+        if round_no % per_checkpoint == 0 or round_no % check_every == 0:
+            x = materialize(x)
         if round_no % check_every == 0:
             delta = x.join(before.withColumnRenamed("x", "old"), "node").agg(
                 F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]

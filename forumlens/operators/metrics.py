@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once, once_by_id, question_authors, stored_ids
+from forumlens.functions.keys import key_frame
+from forumlens.functions.rows import once_by_id, question_authors, stored_ids
 from forumlens.operators.lookups import _select_keys
 
 
@@ -29,8 +30,6 @@ def _likes_of_existing_users(likes: DataFrame, users: DataFrame) -> DataFrame:
 
 def num_likes_for_question(likes: DataFrame, users: DataFrame, ids) -> DataFrame:
     """Like count of each requested question id, counting likes whose user exists; 0 when none."""
-    from forumlens.functions.keys import key_frame
-
     wanted = key_frame(likes.sparkSession, ids, "question_id").where(F.col("question_id").isNotNull())
     counted = edge_counts(_select_keys(_likes_of_existing_users(likes, users), "question_id", ids), "num_likes", False)
     return wanted.join(counted, "question_id", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.ranking import top_n
-from forumlens.functions.rows import once, once_by_id, stored_ids
+from forumlens.functions.rows import once_by_id, stored_ids
 from forumlens.operators.metrics import _karma_parts, edge_counts
 
 

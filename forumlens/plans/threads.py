@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import threads
-from forumlens.sources.tables import read_forum_table
+from forumlens.sources.tables import Forum, read_forum_table
 
 
 def _replies(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +38,5 @@ def cross_question_replies(spark: SparkSession, base: str) -> DataFrame:
 
 def largest_threads(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ten largest well-formed threads with their question titles and root authors."""
-    from forumlens.sources.tables import Forum
-
     f = Forum.load(spark, base)
     return threads.largest_threads(f.replies, f.questions, f.users, n)
