@@ -87,3 +87,17 @@ def seed_forum_from_imports(spark: SparkSession, base: str, out: str | None = No
     written = write_new(summary, f"{out}/summary")
     write_new(spark.createDataFrame([(out,)], "folder string"), f"{out}/{COMPLETE_MARKER}")
     return written
+
+
+class IncompleteLoad(RuntimeError):
+    """A seed folder whose steps did not all finish."""
+
+
+def read_seeded(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The four grown tables of a finished seed run; refuses a folder without its completion marker."""
+    try:
+        spark.read.parquet(f"{out}/{COMPLETE_MARKER}")
+    except Exception as err:
+        raise IncompleteLoad(f"{out} has no completed seed run") from err
+    return {name: spark.read.parquet(f"{out}/{name}")
+            for name in ("questions", "replies", "question_follows", "question_likes")}
