@@ -23,6 +23,8 @@ from forumlens.sources.schema import FORUM_TABLES
 _Q = FORUM_TABLES["questions"].names
 _R = FORUM_TABLES["replies"].names
 _U = FORUM_TABLES["users"].names
+# Null references are spread over this many join keys.
+NULL_SPREAD = 4096
 
 
 def _edges(edges: DataFrame, dedupe: bool) -> DataFrame:
@@ -33,18 +35,16 @@ def _edges(edges: DataFrame, dedupe: bool) -> DataFrame:
 def _to_one(receivers: DataFrame, ref: str, target: DataFrame, target_cols: list[str]) -> DataFrame:
     """``receivers(key_id, ref)`` left-joined to ``target`` on ``ref == target.id``.
 
-    Receivers whose reference is null skip the join, so a table full of null
-    references (thread roots, say) never piles onto one shuffle partition.
+    A null reference gets a negative join key spread by a hash of the
+    receiver, plus a condition that it matches nothing, so a table full of
+    null references (thread roots, say) is read once and never piles onto
+    one shuffle partition.
     """
     renamed = target.select(*[F.col(c).alias(f"_t_{c}") for c in target_cols])
-    linked = receivers.where(F.col(ref).isNotNull()).join(
-        renamed, F.col(ref) == F.col("_t_id"), "left"
-    )
-    unlinked = receivers.where(F.col(ref).isNull())
-    for c in target_cols:
-        unlinked = unlinked.withColumn(f"_t_{c}", F.lit(None).cast(target.schema[c].dataType))
-    both = linked.unionByName(unlinked)
-    return both.select("key_id", *[F.col(f"_t_{c}").alias(c) for c in target_cols])
+    spread = F.coalesce(F.col(ref), -1 - F.pmod(F.xxhash64("key_id"), F.lit(NULL_SPREAD)))
+    keyed = receivers.withColumn("_ref_key", spread)
+    linked = keyed.join(renamed, (F.col("_ref_key") == F.col("_t_id")) & F.col(ref).isNotNull(), "left")
+    return linked.select("key_id", *[F.col(f"_t_{c}").alias(c) for c in target_cols])
 
 
 def _through(edges: DataFrame, key: str, other: str, target: DataFrame, target_cols: list[str]) -> DataFrame:
