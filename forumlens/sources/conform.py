@@ -19,6 +19,16 @@ from forumlens.sources.sinks import materialize, write_new
 from forumlens.sources.tables import read_forum_table
 
 
+# The column most lookups and joins filter each table on.
+LOOKUP_KEYS = {
+    "users": ["id"],
+    "questions": ["id"],
+    "question_follows": ["question_id", "id"],
+    "question_likes": ["question_id", "id"],
+    "replies": ["question_id", "id"],
+}
+
+
 def mark_rule_breakers(table_name: str, df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` with ``broken_rule``: null for clean rows."""
     rows = once(df)
@@ -36,7 +46,8 @@ def load_table(spark: SparkSession, base: str, table_name: str, out: str) -> Dat
     marked = materialize(mark_rule_breakers(table_name, raw))
     columns = FORUM_TABLES[table_name].names
     clean = guard_write(table_name, marked.where(F.col("broken_rule").isNull()).select(*columns))
-    write_new(clean, f"{out}/{table_name}")
+    # Rows sorted by the lookup key inside each file let Parquet row-group statistics skip data.
+    write_new(clean.sortWithinPartitions(*LOOKUP_KEYS[table_name]), f"{out}/{table_name}")
     write_new(marked.where(F.col("broken_rule").isNotNull()), f"{out}/quarantine/{table_name}")
     counts = marked.agg(F.count(F.lit(1)).alias("kept"),
                         F.count(F.col("broken_rule")).alias("rows_quarantined")).first()
