@@ -48,8 +48,8 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> Chains:
     roots = nodes.where(F.col("parent_id").isNull()).select(
         "id", F.col("id").alias("root_id"), F.lit(0).cast("bigint").alias("depth"),
         F.lit(OK).alias("status"), F.lit(None).cast("bigint").alias("blocker_id"))
-    active = materialize(nodes.where(F.col("parent_id").isNotNull()).select(
-        "id", F.col("parent_id").alias("ptr"), F.lit(1).cast("bigint").alias("dist")))
+    active = nodes.where(F.col("parent_id").isNotNull()).select(
+        "id", F.col("parent_id").alias("ptr"), F.lit(1).cast("bigint").alias("dist"))
     resolved_parts = [roots]
     pending = active.count()
     for _ in range(max_rounds):
