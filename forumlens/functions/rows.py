@@ -8,6 +8,7 @@ and avoids hashing long text columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def once(df: DataFrame) -> DataFrame:
@@ -27,3 +28,25 @@ def question_authors(questions: DataFrame) -> DataFrame:
 
 def stored_ids(df: DataFrame, name: str = "id") -> DataFrame:
     return df.select(name).where(df[name].isNotNull()).distinct()
+
+
+def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
+    """Non-null values of ``key`` held by two or more rows (only the key column is shuffled)."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(key))
+
+
+def once_wide(df: DataFrame, key: str = "id", copies_share_key: bool = False) -> DataFrame:
+    """Distinct rows of a table with long text columns, shuffling whole rows only where needed.
+
+    A row whose key no other row holds is already distinct, so only rows with a
+    repeated key (found by shuffling the key alone) and rows with a null key go
+    through a full-row deduplication.  With ``copies_share_key`` rows equal in
+    key are known copies and one row per key is kept.
+    """
+    repeated = repeated_keys(df, key)
+    single = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
+    doubles = df.join(repeated, key, "left_semi")
+    doubles = doubles.dropDuplicates([key]) if copies_share_key else doubles.distinct()
+    nulls = df.where(F.col(key).isNull()).distinct()
+    return single.unionByName(doubles).unionByName(nulls)

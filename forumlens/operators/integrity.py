@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once, once_by_id
+from forumlens.functions.rows import once, once_by_id, repeated_keys
 from forumlens.functions.text import folded
 from forumlens.sources.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED, SAVE_REQUIRED, SAVE_TARGETS
 
@@ -95,6 +95,9 @@ def exact_duplicate_rows(tables) -> DataFrame:
     frames = []
     for name, df in _tables(tables):
         cols = FORUM_TABLES[name].names
+        # Verbatim copies share their id: only rows with a repeated or null id can qualify.
+        df = df.select(*cols)
+        df = df.join(repeated_keys(df), "id", "left_semi").unionByName(df.where(F.col("id").isNull()))
         frames.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
                       .select(F.lit(name).alias("table_name"), "id", F.col("copies").cast("bigint")))
     return _union(frames)
@@ -104,7 +107,9 @@ def conflicting_versions(tables) -> DataFrame:
     """Ids that carry two or more different stored rows in one table."""
     frames = []
     for name, df in _tables(tables):
-        frames.append(once(df.select(*FORUM_TABLES[name].names)).groupBy("id")
+        rows = df.select(*FORUM_TABLES[name].names)
+        # Only an id held by several rows can carry several versions.
+        frames.append(once(rows.join(repeated_keys(rows), "id", "left_semi")).groupBy("id")
                       .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
                       .select(F.lit(name).alias("table_name"), "id", F.col("versions").cast("bigint")))
     return _union(frames)

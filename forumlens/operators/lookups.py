@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.keys import check_ids, key_frame, pair_frame
-from forumlens.functions.rows import once
+from forumlens.functions.rows import once, once_wide
 from forumlens.sources.schema import FORUM_TABLES
 
 
@@ -44,7 +44,7 @@ def user_by_name(users: DataFrame, names) -> DataFrame:
 
 def question_by_author(questions: DataFrame, ids, first_only: bool = True) -> DataFrame:
     """Questions of each requested author: the lowest question id only, or all of them."""
-    stored = once(questions.select("id", "title", "body", "user_id"))
+    stored = once_wide(questions.select("id", "title", "body", "user_id"))
     if not first_only:
         return _with_key(stored, "user_id", ids).select("key_id", *stored.columns)
     firsts = (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once, once_by_id, stored_ids
+from forumlens.functions.rows import once_by_id, once_wide, stored_ids
 from forumlens.operators.lookups import _select_keys
 from forumlens.sources.schema import FORUM_TABLES
 
@@ -65,7 +65,7 @@ def followers_for_question(follows: DataFrame, users: DataFrame, ids, dedupe: bo
 def followed_questions_for_user(follows: DataFrame, questions: DataFrame, ids, dedupe: bool = False) -> DataFrame:
     """Questions each requested user follows, once per follow row and question version."""
     edges = _select_keys(_edges(follows, dedupe), "user_id", ids)
-    return _through(edges, "user_id", "question_id", once(questions.select(*_Q)), _Q)
+    return _through(edges, "user_id", "question_id", once_wide(questions.select(*_Q)), _Q)
 
 
 def likers_for_question(likes: DataFrame, users: DataFrame, ids) -> DataFrame:
@@ -95,19 +95,19 @@ def reply_author(replies: DataFrame, users: DataFrame) -> DataFrame:
 def reply_question(replies: DataFrame, questions: DataFrame) -> DataFrame:
     """Each reply with every version of its question, or one row of nulls."""
     receivers = once_by_id(replies.select("id", "question_id")).withColumnRenamed("id", "key_id")
-    return _to_one(receivers, "question_id", once(questions.select(*_Q)), _Q)
+    return _to_one(receivers, "question_id", once_wide(questions.select(*_Q)), _Q)
 
 
 def reply_parent(replies: DataFrame) -> DataFrame:
     """Each reply with its parent reply one hop up, or nulls for roots and lost parents."""
-    stored = once_by_id(replies.select(*_R))
+    stored = once_wide(replies.select(*_R), copies_share_key=True)
     receivers = stored.select(F.col("id").alias("key_id"), "parent_id")
     return _to_one(receivers, "parent_id", stored, _R)
 
 
 def reply_children(replies: DataFrame) -> DataFrame:
     """Each reply with its direct children (one level down), one row per child."""
-    stored = once_by_id(replies.select(*_R))
+    stored = once_wide(replies.select(*_R), copies_share_key=True)
     receivers = stored.select(F.col("id").alias("key_id"))
     children = stored.where(F.col("parent_id").isNotNull()).select(*[F.col(c).alias(f"_c_{c}") for c in _R])
     joined = receivers.join(children, F.col("key_id") == F.col("_c_parent_id"))
@@ -116,7 +116,7 @@ def reply_children(replies: DataFrame) -> DataFrame:
 
 def user_authored_questions(users: DataFrame, questions: DataFrame, first_only: bool = True) -> DataFrame:
     """Each user's first question (every version of it), or nulls when there is none."""
-    stored = once(questions.select(*_Q))
+    stored = once_wide(questions.select(*_Q))
     receivers = users.select(F.col("id").alias("key_id"))
     if not first_only:
         return receivers.join(stored, receivers["key_id"] == stored["user_id"]).select("key_id", *_Q)
@@ -127,14 +127,14 @@ def user_authored_questions(users: DataFrame, questions: DataFrame, first_only:
 
 def user_authored_replies(users: DataFrame, replies: DataFrame) -> DataFrame:
     """Each user with every reply they wrote."""
-    stored = once_by_id(replies.select(*_R))
+    stored = once_wide(replies.select(*_R), copies_share_key=True)
     receivers = users.select(F.col("id").alias("key_id"))
     return receivers.join(stored, receivers["key_id"] == stored["user_id"]).select("key_id", *_R)
 
 
 def _user_edge_questions(users: DataFrame, edges: DataFrame, questions: DataFrame) -> DataFrame:
     kept = edges.join(users.select(F.col("id").alias("_uid")), F.col("user_id") == F.col("_uid"), "left_semi")
-    return _through(kept, "user_id", "question_id", once(questions.select(*_Q)), _Q)
+    return _through(kept, "user_id", "question_id", once_wide(questions.select(*_Q)), _Q)
 
 
 def user_followed_questions(users: DataFrame, follows: DataFrame, questions: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def user_liked_questions(users: DataFrame, likes: DataFrame, questions: DataFram
 def question_replies(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """For every stored question, all its replies at every depth."""
     receivers = stored_ids(questions).withColumnRenamed("id", "key_id")
-    stored = once_by_id(replies.select(*_R))
+    stored = once_wide(replies.select(*_R), copies_share_key=True)
     return receivers.join(stored, receivers["key_id"] == stored["question_id"]).select("key_id", *_R)
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once
+from forumlens.functions.rows import once_wide
 from forumlens.operators.integrity import guard_write
 from forumlens.sources.schema import FORUM_TABLES, REQUIRED
 from forumlens.sources.sinks import materialize, write_new
@@ -31,7 +31,7 @@ LOOKUP_KEYS = {
 
 def mark_rule_breakers(table_name: str, df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` with ``broken_rule``: null for clean rows."""
-    rows = once(df)
+    rows = once_wide(df)
     per_id = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_holders"))
     null_rule = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in REQUIRED[table_name]])
     return (rows.join(per_id, "id", "left")
