@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forumlens.operators import imports
 from forumlens.sources.conform import load_forum_tables as conform_all
 from forumlens.sources.sinks import fresh_dir, write_new
-from forumlens.sources.tables import Forum, read_batch
+from forumlens.sources.tables import Forum, read_batch, table_path
 
 COMPLETE_MARKER = "_complete"
 
@@ -25,7 +25,7 @@ def load_forum_tables(spark: SparkSession, base: str, out: str | None = None) ->
 
 def _write(result: imports.ImportResult, out: str) -> DataFrame:
     for name, table in result.tables.items():
-        write_new(table, f"{out}/{name}")
+        write_new(table, table_path(out, name))
     write_new(result.refused, f"{out}/refused")
     return write_new(result.accepted, f"{out}/accepted")
 
@@ -55,15 +55,15 @@ def seed_forum_from_imports(spark: SparkSession, base: str, out: str | None = No
     out = out or fresh_dir(spark, "seed")
     f = Forum.load(spark, base)
     step1 = imports.import_questions_by_author_name(f.users, f.questions, read_batch(spark, base, "question_imports"))
-    questions = write_new(step1.tables["questions"], f"{out}/questions")
+    questions = write_new(step1.tables["questions"], table_path(out, "questions"))
     refused1 = write_new(step1.refused, f"{out}/refused/questions")
     step2 = imports.import_replies_by_natural_key(f.users, questions, f.replies, read_batch(spark, base, "reply_imports"))
-    write_new(step2.tables["replies"], f"{out}/replies")
+    write_new(step2.tables["replies"], table_path(out, "replies"))
     refused2 = write_new(step2.refused, f"{out}/refused/replies")
     step3 = imports.import_edges_by_natural_key(f.users, questions, f.question_follows, f.question_likes,
                                                 read_batch(spark, base, "edge_imports"))
     for name in ("question_follows", "question_likes"):
-        write_new(step3.tables[name], f"{out}/{name}")
+        write_new(step3.tables[name], table_path(out, name))
     edges_refused = write_new(step3.refused, f"{out}/refused/edges")
 
     def count(df: DataFrame) -> int:
@@ -99,5 +99,5 @@ def read_seeded(spark: SparkSession, out: str) -> dict[str, DataFrame]:
         spark.read.parquet(f"{out}/{COMPLETE_MARKER}")
     except Exception as err:
         raise IncompleteLoad(f"{out} has no completed seed run") from err
-    return {name: spark.read.parquet(f"{out}/{name}")
+    return {name: spark.read.parquet(table_path(out, name))
             for name in ("questions", "replies", "question_follows", "question_likes")}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlens.operators import writes
 from forumlens.sources.schema import SAVE_TARGETS
 from forumlens.sources.sinks import fresh_dir, write_new
-from forumlens.sources.tables import read_batch, read_forum_table
+from forumlens.sources.tables import read_batch, read_forum_table, table_path
 
 
 def _apply(spark: SparkSession, base: str, batch_name: str, out: str | None, **how) -> tuple[writes.SaveResult, str]:
@@ -20,7 +20,7 @@ def _apply(spark: SparkSession, base: str, batch_name: str, out: str | None, **h
 
 def _apply_and_write(spark, base, batch_name, out):
     result, out = _apply(spark, base, batch_name, out)
-    return write_new(result.table, f"{out}/{SAVE_TARGETS[batch_name]}")
+    return write_new(result.table, table_path(out, SAVE_TARGETS[batch_name]))
 
 
 def apply_user_saves(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -47,4 +47,4 @@ def save_insert_users(spark: SparkSession, base: str, out: str | None = None) ->
 def save_update_users(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Users after the update saves only; refused and unmatched updates are written as a report."""
     result, out = _apply(spark, base, "user_saves", out, inserts=False, updates=True)
-    return write_new(result.table, f"{out}/users")
+    return write_new(result.table, table_path(out, "users"))

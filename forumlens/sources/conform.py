@@ -16,7 +16,7 @@ from forumlens.functions.rows import once_wide
 from forumlens.operators.integrity import guard_write
 from forumlens.sources.schema import FORUM_TABLES, REQUIRED
 from forumlens.sources.sinks import materialize, write_new
-from forumlens.sources.tables import read_forum_table
+from forumlens.sources.tables import read_forum_table, table_path
 
 
 # The column most lookups and joins filter each table on.
@@ -47,8 +47,8 @@ def load_table(spark: SparkSession, base: str, table_name: str, out: str) -> Dat
     columns = FORUM_TABLES[table_name].names
     clean = guard_write(table_name, marked.where(F.col("broken_rule").isNull()).select(*columns))
     # Rows sorted by the lookup key inside each file let Parquet row-group statistics skip data.
-    write_new(clean.sortWithinPartitions(*LOOKUP_KEYS[table_name]), f"{out}/{table_name}")
-    write_new(marked.where(F.col("broken_rule").isNotNull()), f"{out}/quarantine/{table_name}")
+    write_new(clean.sortWithinPartitions(*LOOKUP_KEYS[table_name]), table_path(out, table_name))
+    write_new(marked.where(F.col("broken_rule").isNotNull()), table_path(f"{out}/quarantine", table_name))
     counts = marked.agg(F.count(F.lit(1)).alias("kept"),
                         F.count(F.col("broken_rule")).alias("rows_quarantined")).first()
     kept, quarantined = int(counts["kept"]), int(counts["rows_quarantined"])

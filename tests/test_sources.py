@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from forumlens.plans import checks
 from forumlens.sources import conform
 from forumlens.sources.schema import USERS
 from forumlens.sources.tables import SchemaMismatch, read_table
@@ -29,5 +30,7 @@ def test_conformed_tables_hold_exactly_the_kept_rows(spark, odd):
     summary = {r["table_name"]: r for r in conform.load_forum_tables(spark, odd, out).collect()}
     for name, row in summary.items():
         assert row["rows_read"] == row["repeats_dropped"] + row["rows_quarantined"] + row["rows_written"]
-        assert spark.read.parquet(f"{out}/{name}").count() == row["rows_written"]
-        assert spark.read.parquet(f"{out}/quarantine/{name}").count() == row["rows_quarantined"]
+        assert spark.read.parquet(f"{out}/{name}.parquet").count() == row["rows_written"]
+        assert spark.read.parquet(f"{out}/quarantine/{name}.parquet").count() == row["rows_quarantined"]
+    # The conformed folder has the layout every job reads, and it passes every key and not-null rule.
+    assert checks.check_constraints(spark, out).count() == 0
