@@ -25,32 +25,35 @@ def reply_network_edges(replies: DataFrame) -> DataFrame:
             .groupBy("from_user", "to_user").agg(F.sum("_n").cast("bigint").alias("num_replies")))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: each node of an undirected graph with the lowest node id of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then labels are shortcut
-    (a node adopts its label's label).  Labels only fall and every label is a
-    node of the same component, so a round without change means every label
-    is its component's minimum.
+    Edges are rewired until every component is a star around its lowest node.  In
+    turn, each node links its higher neighbours to the lowest node it knows
+    (large star), then its lower neighbours and itself (small star).  Both keep
+    components whole, and even one long path needs only a few dozen rounds.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    pairs = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(pairs.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
-        offered = (pairs.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nb_label")), "b")
-                   .groupBy(F.col("a").alias("node")).agg(F.min("nb_label").alias("offer")))
-        hooked = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        jumped = hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-        updated = materialize(jumped.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+            .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    both = materialize(both)
+    nodes = both.select(F.col("a").alias("node")).unionByName(both.select(F.col("b").alias("node"))).distinct()
+    links = both.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    while True:
+        known = links.select(F.col("low").alias("node"), F.col("low").alias("other")).unionByName(
+            links.select(F.col("high").alias("node"), F.col("low").alias("other")))
+        lowest = known.groupBy(F.col("node").alias("low")).agg(F.min("other").alias("to"))
+        large = links.join(lowest, "low").select("high", F.col("to").alias("low")).distinct()
+        centres = large.groupBy("high").agg(F.min("low").alias("to"))
+        small = large.join(centres, "high").where("low != to").select(F.col("low").alias("high"), F.col("to").alias("low"))
+        links = materialize(small.unionByName(centres.select("high", F.col("to").alias("low"))).distinct())
+        # Done when no node has two lower neighbours and no centre hangs on another centre.
+        roles = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("centre")).unionByName(
+            links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("centre")).distinct())
+        roles = roles.groupBy("node").agg(F.sum("up").alias("up"), F.sum("centre").alias("centre"))
+        if roles.where("up > 1 or (up > 0 and centre > 0)").isEmpty():
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component"))
 
 
 def user_reply_components(replies: DataFrame) -> DataFrame:
