@@ -5,7 +5,7 @@ seen in training; a symbol new there pays an escape, whose size follows from the
 distinct symbols of the context, and is looked up one byte shorter, without the symbols the
 longer context already offered.
 
-Documents are dealt into blocks of bounded size.  A block asks for the distinct symbol strings
+Stored documents are taken in blocks of bounded size.  A block asks for the distinct symbol strings
 and words it holds, the trie answers with their code lengths, and the block adds them up per
 document.  No task holds the whole trie, however large it grows.
 """
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.text import with_row_key
+from forumlens.llm.text import slices, with_row_key
 from forumlens.sources.sinks import fresh_dir, write_new
 
 ORDER = 5
@@ -51,34 +52,51 @@ def strings(text: bytes, order: int = ORDER) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return with_row_key(docs).withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(max(1, math.ceil(size / block_bytes)))).cast("int")).drop("_row")
+    """Add ``_block``: the key of the first row of each run of stored rows that hold about ``block_bytes``."""
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    length = max(1, int(block_bytes * rows / max(1, size)))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))  # within the row's file split
+    return with_row_key(docs).withColumn("_block", F.col("_row") - place % length).drop("_row")
 
 
 def _requests(blocks: DataFrame, order: int) -> DataFrame:
     """``_block, string, word, n``: what each block holds, and how often in training documents."""
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        seen, held, known, counts = [], [], Counter(), []
-        for text, trained in zip(table.column("text"), table.column("_trained").to_pylist()):
-            text = normal(text.as_py())
-            (seen if trained else held).append(text)
-            if trained:
-                known.update(tokens(text))
-            else:
-                known.update(dict.fromkeys(tokens(text), 0))
-        for texts, weight in ((seen, 1), (held, 0)):
-            for start in range(0, len(texts), 512):
-                found, n = np.unique(np.concatenate([strings(t, order) for t in texts[start:start + 512]]), return_counts=True)
-                counts.append((found, n * weight))
+    def counted(texts: list[bytes], weight: int) -> tuple[np.ndarray, np.ndarray]:
+        found, n = np.unique(np.concatenate([strings(t, order) for t in texts]), return_counts=True)
+        return found, n * weight
+
+    def merged(block: int, counts: list[tuple[np.ndarray, np.ndarray]], known: Counter) -> pa.RecordBatch:
         found, where = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
         n = np.bincount(where, np.concatenate([c[1] for c in counts])).astype(np.int64)
-        size = len(found) + len(known)
-        block = pa.array(np.full(size, key[0].as_py(), np.int32))
-        words = pa.concat_arrays([pa.nulls(len(found), pa.binary()), pa.array(list(known), pa.binary())])
-        return pa.table({"_block": block, "string": pa.concat_arrays([pa.array(found), pa.nulls(len(known), pa.int64())]),
-                         "word": words, "n": pa.concat_arrays([pa.array(n), pa.array(list(known.values()), pa.int64())])})
-
-    return blocks.select("_block", "_trained", "text").groupBy("_block").applyInArrow(run, "_block int, string bigint, word binary, n bigint")
+        columns = [pa.array(np.full(len(found) + len(known), block)),
+                   pa.concat_arrays([pa.array(found), pa.nulls(len(known), pa.int64())]),
+                   pa.concat_arrays([pa.nulls(len(found), pa.binary()), pa.array(list(known), pa.binary())]),
+                   pa.concat_arrays([pa.array(n), pa.array(list(known.values()), pa.int64())])]
+        return pa.RecordBatch.from_arrays(columns, ["_block", "string", "word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows of a block are neighbours, so one block at a time is open.
+        at, counts, known = None, [], Counter()
+        for batch in slices(batches):
+            blocks = batch.column("_block").to_numpy()
+            for part in np.split(np.arange(len(blocks)), np.nonzero(np.diff(blocks))[0] + 1):
+                if at is not None and at != blocks[part[0]]:
+                    yield merged(at, counts, known)
+                    counts, known = [], Counter()
+                at = int(blocks[part[0]])
+                rows = batch.slice(int(part[0]), len(part))
+                texts = [normal(t) for t in rows.column("text").to_pylist()]
+                trained = rows.column("_trained").to_pylist()
+                for weight in (1, 0):
+                    own = [t for t, train in zip(texts, trained) if train == weight]
+                    if own:
+                        counts.append(counted(own, weight))
+                        words = [w for t in own for w in tokens(t)]
+                        known.update(words if weight else dict.fromkeys(words, 0))
+        if at is not None:
+            yield merged(at, counts, known)
+
+    return blocks.select("_block", "_trained", "text").mapInArrow(run, "_block bigint, string bigint, word binary, n bigint")
 
 
 def _share(n: str, kinds: str, total: Column, after: Column) -> Column:
@@ -122,22 +140,23 @@ def score(docs: DataFrame, trained, order: int = ORDER, block_bytes: int = BLOCK
     smoothed word counts.  A null text counts as empty.
     """
     blocks = _blocks(docs.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("_trained")), block_bytes)
-    requests = write_new(_requests(blocks, order), fresh_dir(docs.sparkSession, "language-model"))
-    asked = requests.where("string is not null").select("_block", "string", "n")
-    counts = asked.groupBy("string").agg(F.sum("n").alias("n"))
-    counts = write_new(counts, fresh_dir(docs.sparkSession, "trie"))
-    named = requests.where("word is not null").select("_block", "word", "n")
-    words = named.groupBy("word").agg(F.sum("n").alias("n"))
-    total, kinds = named.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word")))).first()
-    answers = asked.drop("n").join(code_lengths(counts, order), "string").select("_block", "string", F.lit(None).cast("binary").alias("word"), "value")
-    answers = answers.unionByName(named.drop("n").join(words, "word").select(
-        "_block", F.lit(None).cast("bigint").alias("string"), "word", F.log10(F.col("n") + 1).alias("value")))
+    spark = docs.sparkSession
+    requests = write_new(_requests(blocks, order), fresh_dir(spark, "language-model"))
+    asked, named = requests.where("string is not null"), requests.where("word is not null")
+    counts = write_new(asked.groupBy("string").agg(F.sum("n").alias("n")), fresh_dir(spark, "trie"))
+    words = write_new(named.groupBy("word").agg(F.sum("n").alias("n")), fresh_dir(spark, "words"))
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # Six digits of a code length are enough, and shorter numbers make smaller shuffles.
+    lengths = code_lengths(counts, order).withColumn("value", F.col("value").cast("float").cast("double"))
+    answers = asked.select("_block", "string").join(lengths, "string").select("_block", "string", F.lit(None).cast("binary").alias("word"), "value")
+    answers = answers.unionByName(named.select("_block", "word").join(words, "word").select(
+        "_block", F.lit(None).cast("bigint").alias("string"), "word", F.col("n").cast("double").alias("value")))
     floor = math.log10(total + kinds + 1)
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         values = answers.column("value").to_numpy()
         is_word = answers.column("word").is_valid().to_numpy()
-        known = dict(zip(answers.column("word").filter(pa.array(is_word)).to_pylist(), values[is_word].tolist()))
+        known = dict(zip(answers.column("word").filter(pa.array(is_word)).to_pylist(), np.log10(values[is_word] + 1).tolist()))
         found, costs = answers.column("string").filter(pa.array(~is_word)).to_numpy(), values[~is_word]
         by = np.argsort(found)
         found, costs = found[by], costs[by]
