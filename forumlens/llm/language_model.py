@@ -65,9 +65,12 @@ def _requests(blocks: DataFrame, order: int) -> DataFrame:
         found, n = np.unique(np.concatenate([strings(t, order) for t in texts]), return_counts=True)
         return found, n * weight
 
-    def merged(block: int, counts: list[tuple[np.ndarray, np.ndarray]], known: Counter) -> pa.RecordBatch:
+    def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         found, where = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
-        n = np.bincount(where, np.concatenate([c[1] for c in counts])).astype(np.int64)
+        return found, np.bincount(where, np.concatenate([c[1] for c in counts])).astype(np.int64)
+
+    def merged(block: int, counts: list[tuple[np.ndarray, np.ndarray]], known: Counter) -> pa.RecordBatch:
+        found, n = summed(counts)
         columns = [pa.array(np.full(len(found) + len(known), block)),
                    pa.concat_arrays([pa.array(found), pa.nulls(len(known), pa.int64())]),
                    pa.concat_arrays([pa.nulls(len(found), pa.binary()), pa.array(list(known), pa.binary())]),
@@ -93,6 +96,8 @@ def _requests(blocks: DataFrame, order: int) -> DataFrame:
                         counts.append(counted(own, weight))
                         words = [w for t in own for w in tokens(t)]
                         known.update(words if weight else dict.fromkeys(words, 0))
+                if len(counts) > 8:
+                    counts = [summed(counts)]
         if at is not None:
             yield merged(at, counts, known)
 
