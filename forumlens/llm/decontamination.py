@@ -77,7 +77,10 @@ class Items:
                 for b, block in enumerate(blocks):
                     for key in ((int(self.prints[m]) >> (BLOCK_BITS * b) & 0xFFFF) ^ NEAR).tolist():
                         block[key].append(int(m))
-            self.index[length] = blocks
+            filled = np.zeros((4, 1 << BLOCK_BITS), bool)
+            for b, block in enumerate(blocks):
+                filled[b, list(block)] = True
+            self.index[length] = list(zip(blocks, filled))
 
     def search(self, text: str, at_least: float) -> list[tuple[int, float, int, int]]:
         """``(item, similarity, first word, words)``: the best window of every item that the text holds."""
@@ -98,10 +101,10 @@ class Items:
         return [(item, score, first, int(self.lengths[item])) for item, (score, first) in best.items()]
 
     def _match(self, prints, low, length, k, runs, at_least, best) -> None:
-        for b, block in enumerate(self.index[length]):
+        for b, (block, filled) in enumerate(self.index[length]):
             keys = (prints >> np.uint64(BLOCK_BITS * b)) & np.uint64(0xFFFF)
-            for at, key in enumerate(keys.tolist()):
-                for item in block.get(key, ()):
+            for at in np.nonzero(filled[keys])[0].tolist():
+                for item in block[int(keys[at])]:
                     if (int(prints[at]) ^ int(self.prints[item])).bit_count() <= RADIUS:
                         first = low + at
                         score = similarity(runs[first:first + length - k + 1], self.shingles[item])

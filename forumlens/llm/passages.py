@@ -161,8 +161,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, at_least: float = 0.
 
     ``docs`` is a stored table; earlier means earlier stored.  Every passage of ``min_words`` or
     more is reported once for each document but its first, with the documents it was matched to.
-    The start is known to within ``WINDOW`` words, so passages shorter by as much may be reported
-    as well.  Texts of under ``SEED_WORDS`` words, null ones among them, have no passage.
+    The start is known to within ``WINDOW`` words and the end to within ``SEED_WORDS``, so passages
+    shorter by as much may be reported as well.  Texts of under ``SEED_WORDS`` words, null ones among them, have no passage.
     """
     spark = docs.sparkSession
     rows = with_row_key(docs.select("doc_id", "text"))
@@ -171,10 +171,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, at_least: float = 0.
     anchors = found.join(first, "seed").where(F.col("_row") != F.col("first._row")).select(
         "_row", F.struct("place", "words", F.col("first._row").alias("source"), F.col("first.place").alias("source_place"), F.col("first.words").alias("source_words")).alias("anchor"))
 
+    # Up to a window of words before the first shared seed and a seed after the last one go unseen.
+    shortest = max(SEED_WORDS, min_words - (WINDOW - 1) - (SEED_WORDS - 1))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out = [(row, *p) for row, own in zip(batch.column("_row").to_pylist(), batch.column("anchors"))
-                   for p in passages(own.as_py(), min_words - WINDOW, at_least)]
+                   for p in passages(own.as_py(), shortest, at_least)]
             columns = list(zip(*out)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["_row", "first_word", "n_words", "identity", "sources"])
