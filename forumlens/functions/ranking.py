@@ -1,4 +1,4 @@
-"""Ordering helpers: top-n reports, global ranks and first-per-key.
+"""Ordering helpers: top-n reports, global ranks and running maxima.
 
 A top-n with a small n runs as a partial top-k on every partition followed by
 one merge of at most n rows per partition.  Keeping every row ranked instead
@@ -22,13 +22,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     """Number all rows 1, 2, ... in ``order`` without gathering them in one task.
 
     ``order`` must be a total order over the rows (end it with a unique column).
-    Up to ``SMALL_TOP_N`` rows are numbered by one ordered window; more rows are
-    range-partitioned and checkpointed, so the per-range counts and the numbering
-    read the same partitioning even if a task is retried.
+    Rows are range-partitioned and checkpointed, so the per-range counts and the
+    numbering read the same partitioning even if a task is retried.
     """
-    if df.count() <= SMALL_TOP_N:
-        # A bounded number of rows: one ordered window is cheaper than a range pass.
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     numbered = materialize(
@@ -66,13 +62,6 @@ def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") ->
     return ranked if n < 0 else ranked.where(F.col(rank_col) <= n)
 
 
-def first_per_key(df: DataFrame, key: str, order_col: str = "id") -> DataFrame:
-    """Rows of ``df`` whose ``order_col`` is the lowest for their ``key`` (ties all kept)."""
-    lowest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_col).alias(order_col))
-    # Joining on the (key, order) pair keeps a prolific key from landing in one task.
-    return df.join(lowest, [key, order_col], "left_semi")
-
-
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over rows with a lower ``order_col`` (null for the first).
 

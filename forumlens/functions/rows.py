@@ -37,16 +37,13 @@ def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def once_wide(df: DataFrame, key: str = "id", copies_share_key: bool = False) -> DataFrame:
-    """Distinct rows of a table with long text columns, shuffling whole rows only where needed.
+    """Distinct rows of a table with long text columns: one scan and one shuffle by ``key``.
 
-    A row whose key no other row holds is already distinct, so only rows with a
-    repeated key (found by shuffling the key alone) and rows with a null key go
-    through a full-row deduplication.  With ``copies_share_key`` rows equal in
-    key are known copies and one row per key is kept.
+    A later join on ``key`` uses the same partitioning.  With ``copies_share_key`` rows
+    equal in key are known copies and one row per key is kept.
     """
-    repeated = repeated_keys(df, key)
-    single = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
-    doubles = df.join(repeated, key, "left_semi")
-    doubles = doubles.dropDuplicates([key]) if copies_share_key else doubles.distinct()
-    nulls = df.where(F.col(key).isNull()).distinct()
-    return single.unionByName(doubles).unionByName(nulls)
+    dealt = df.repartition(key)
+    if not copies_share_key:
+        return dealt.distinct()
+    # Rows without a key are not copies of each other.
+    return dealt.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()).distinct())

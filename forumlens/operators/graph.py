@@ -117,6 +117,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
                 F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank still changes by more than {tol} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 

@@ -44,15 +44,12 @@ def user_by_name(users: DataFrame, names) -> DataFrame:
 
 def question_by_author(questions: DataFrame, ids, first_only: bool = True) -> DataFrame:
     """Questions of each requested author: the lowest question id only, or all of them."""
-    stored = once_wide(questions.select("id", "title", "body", "user_id"))
+    columns = ["id", "title", "body", "user_id"]
     if not first_only:
-        return _with_key(stored, "user_id", ids).select("key_id", *stored.columns)
-    firsts = (
-        _with_key(stored.select("id", "user_id"), "user_id", ids)
-        .groupBy("key_id")
-        .agg(F.min("id").alias("id"))
-    )
-    return firsts.join(stored, "id").select("key_id", *stored.columns)
+        return _with_key(once_wide(_select_keys(questions.select(*columns), "user_id", ids)), "user_id", ids).select("key_id", *columns)
+    firsts = _with_key(questions.select("id", "user_id"), "user_id", ids).groupBy("key_id").agg(F.min("id").alias("id"))
+    stored = once_wide(questions.select(*columns).join(firsts.select("id").distinct(), "id", "left_semi"))
+    return firsts.join(stored, "id").select("key_id", *columns)
 
 
 def replies_by_user(replies: DataFrame, ids) -> DataFrame:

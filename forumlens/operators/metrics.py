@@ -31,7 +31,7 @@ def _likes_of_existing_users(likes: DataFrame, users: DataFrame) -> DataFrame:
 def num_likes_for_question(likes: DataFrame, users: DataFrame, ids) -> DataFrame:
     """Like count of each requested question id, counting likes whose user exists; 0 when none."""
     wanted = key_frame(likes.sparkSession, ids, "question_id").where(F.col("question_id").isNotNull())
-    counted = edge_counts(_select_keys(_likes_of_existing_users(likes, users), "question_id", ids), "num_likes", False)
+    counted = edge_counts(_likes_of_existing_users(_select_keys(likes, "question_id", ids), users), "num_likes", False)
     return wanted.join(counted, "question_id", "left").select(
         "question_id", F.coalesce("num_likes", F.lit(0)).cast("bigint").alias("num_likes")
     )

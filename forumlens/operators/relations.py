@@ -58,14 +58,15 @@ def _through(edges: DataFrame, key: str, other: str, target: DataFrame, target_c
 
 def followers_for_question(follows: DataFrame, users: DataFrame, ids, dedupe: bool = False) -> DataFrame:
     """Users following each requested question, once per follow row."""
-    edges = _select_keys(_edges(follows, dedupe), "question_id", ids)
+    edges = _edges(_select_keys(follows, "question_id", ids), dedupe)
     return _through(edges, "question_id", "user_id", users.select(*_U), _U)
 
 
 def followed_questions_for_user(follows: DataFrame, questions: DataFrame, ids, dedupe: bool = False) -> DataFrame:
     """Questions each requested user follows, once per follow row and question version."""
-    edges = _select_keys(_edges(follows, dedupe), "user_id", ids)
-    return _through(edges, "user_id", "question_id", once_wide(questions.select(*_Q)), _Q)
+    edges = _edges(_select_keys(follows, "user_id", ids), dedupe)
+    needed = edges.select(F.col("question_id").alias("id")).distinct()
+    return _through(edges, "user_id", "question_id", once_wide(questions.select(*_Q).join(needed, "id", "left_semi")), _Q)
 
 
 def likers_for_question(likes: DataFrame, users: DataFrame, ids) -> DataFrame:

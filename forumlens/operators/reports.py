@@ -16,19 +16,19 @@ def _question_rows(questions: DataFrame) -> DataFrame:
 
 def unanswered_questions(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Stored questions no reply answers."""
-    answered = replies.select(F.col("question_id")).where(F.col("question_id").isNotNull())
+    answered = replies.select("question_id").where(F.col("question_id").isNotNull()).distinct()
     return _question_rows(questions).join(answered, "question_id", "left_anti")
 
 
 def unliked_questions(questions: DataFrame, likes: DataFrame) -> DataFrame:
     """Stored questions no like row points at."""
-    liked = likes.select("question_id").where(F.col("question_id").isNotNull())
+    liked = likes.select("question_id").where(F.col("question_id").isNotNull()).distinct()
     return _question_rows(questions).join(liked, "question_id", "left_anti")
 
 
 def users_without_questions(users: DataFrame, questions: DataFrame) -> DataFrame:
     """Users who never asked a question."""
-    authors = questions.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
+    authors = questions.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return users.select("id", "f_name", "l_name").join(authors, "id", "left_anti")
 
 

@@ -21,9 +21,9 @@ from forumlens.functions.pairs import pairs_within_groups
 from forumlens.functions.rows import once_by_id
 from forumlens.sources.sinks import materialize
 
-# 40 bands of 4 hashes: a pair with Jaccard 0.5 meets in some band with
-# probability 1 - (1 - 0.5**4)**40, about 0.92; at 0.2 about 0.06.
-BANDS, ROWS_PER_BAND = 40, 4
+# 40 bands of 3 hashes: a pair with Jaccard 0.5 meets in some band with
+# probability 1 - (1 - 0.5**3)**40, about 0.995; at 0.2 about 0.27.
+BANDS, ROWS_PER_BAND = 40, 3
 
 
 def liked_sets(likes: DataFrame) -> DataFrame:

@@ -14,33 +14,19 @@ from pyspark.sql import functions as F
 from forumlens.functions.rows import once_by_id
 from forumlens.operators.metrics import edge_counts
 
-# HyperLogLog++ relative standard deviation; 5% error is then five standard deviations.
-DISTINCT_RSD = 0.01
+# 2^14 registers have a relative standard error of about 0.8%.
+LOG_REGISTERS = 14
 DEFAULT_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
-# Questions with fewer likes than this get an exact distinct count.
-EXACT_BELOW = 10_000
 
 
-def approx_distinct_likers(likes: DataFrame, rsd: float = DISTINCT_RSD,
-                           exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per liked question, the number of distinct non-null likers, estimated for large questions.
+def approx_distinct_likers(likes: DataFrame, log_registers: int = LOG_REGISTERS) -> DataFrame:
+    """Per liked question, the estimated number of distinct non-null likers.
 
-    A HyperLogLog++ sketch errs by whole users on a few dozen likers, so
-    questions with fewer than ``exact_below`` likes are counted exactly from
-    distinct (question, user) pairs; larger ones use a sketch of relative
-    standard deviation ``rsd`` (one partial sketch per partition, so a hot
-    question never gathers its likers in one task).
+    One pass of mergeable HyperLogLog sketches, so a hot question never gathers its
+    likers in one task, and repeated likes need no deduplication.
     """
-    kept = once_by_id(likes.select("id", "user_id", "question_id"))
-    sizes = kept.groupBy("question_id").agg(F.count(F.lit(1)).alias("_rows"))
-    large = sizes.where(F.col("_rows") >= exact_below).select("question_id")
-    small_likes = kept.join(large, "question_id", "left_anti")
-    large_likes = kept.join(large, "question_id", "left_semi")
-    exact = (small_likes.select("question_id", "user_id").distinct()
-             .groupBy("question_id").agg(F.count("user_id").cast("double").alias("approx_likers")))
-    sketched = large_likes.groupBy("question_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_likers"))
-    return exact.unionByName(sketched)
+    sketch = F.hll_sketch_agg("user_id", log_registers)
+    return likes.groupBy("question_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_likers"))
 
 
 def approx_like_count_quantiles(likes: DataFrame, probabilities=DEFAULT_PROBABILITIES,

@@ -42,7 +42,7 @@ class Chains:
     resolved: DataFrame
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> Chains:
+def resolve_chains(nodes: DataFrame) -> Chains:
     """Follow parent links of ``nodes(id, parent_id)`` to a root, a missing id or a loop."""
     nodes = materialize(nodes.select("id", "parent_id"))
     roots = nodes.where(F.col("parent_id").isNull()).select(
@@ -52,9 +52,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> Chains:
         "id", F.col("parent_id").alias("ptr"), F.lit(1).cast("bigint").alias("dist"))
     resolved_parts = [roots]
     pending = active.count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         lookup = _union([
             _union(resolved_parts).select(F.col("id").alias("t_id"), F.col("status").alias("t_status"),
                                           F.lit(None).cast("bigint").alias("t_ptr"), F.lit(None).cast("bigint").alias("t_dist"),

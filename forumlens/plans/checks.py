@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import integrity
-from forumlens.sources.schema import SAVE_TARGETS
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import Forum, read_batch
 
@@ -45,6 +44,6 @@ def name_variant_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def refused_saves_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the refused-save report of all three batches and return it as written."""
-    batches = {name: read_batch(spark, base, name) for name in SAVE_TARGETS}
+    batches = {name: read_batch(spark, base, name) for name in ("user_saves", "question_saves", "reply_saves")}
     report = integrity.refused_saves_report(Forum.load(spark, base), batches)
     return write_new(report, out or fresh_dir(spark, "refused_saves"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.operators import writes
 from forumlens.sources.schema import SAVE_TARGETS
@@ -48,3 +51,30 @@ def save_update_users(spark: SparkSession, base: str, out: str | None = None) ->
     """Users after the update saves only; refused and unmatched updates are written as a report."""
     result, out = _apply(spark, base, "user_saves", out, inserts=False, updates=True)
     return write_new(result.table, table_path(out, "users"))
+
+
+def apply_edge_saves(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Likes and follows after their save batches, as written, one row per table and id."""
+    out = out or fresh_dir(spark, "edge_saves")
+    tables = []
+    for batch_name in ("like_saves", "follow_saves"):
+        name = SAVE_TARGETS[batch_name]
+        stored = read_forum_table(spark, base, name).dropDuplicates(["id"])
+        result = writes.apply_saves(batch_name, stored, read_batch(spark, base, batch_name))
+        write_new(result.refused, f"{out}/refused_{batch_name}")
+        tables.append(write_new(result.table, table_path(out, name)).select(F.lit(name).alias("table_name"), "id", "user_id", "question_id"))
+    return tables[0].unionByName(tables[1])
+
+
+def bulk_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Append the new rows of all five save batches to their tables; the ids that they got."""
+    out = out or fresh_dir(spark, "bulk_load")
+    loaded = []
+    for batch_name, name in SAVE_TARGETS.items():
+        fresh = read_batch(spark, base, batch_name).where("id is null").dropDuplicates(["seq"])
+        result = writes.bulk_insert(name, read_forum_table(spark, base, name), fresh)
+        write_new(result.refused, f"{out}/refused_{batch_name}")
+        inserted = write_new(result.inserted, f"{out}/inserted_{batch_name}")
+        write_new(read_forum_table(spark, base, name).unionByName(inserted.drop("seq")), table_path(out, name))
+        loaded.append(inserted.select(F.lit(name).alias("table_name"), "seq", "id"))
+    return reduce(DataFrame.unionByName, loaded)

@@ -30,6 +30,8 @@ REPLY_SAVES = _struct(
     ("user_id", _L), ("saved_at", _T),
 )
 
+EDGE_SAVES = _struct(("seq", _L), ("id", _L), ("user_id", _L), ("question_id", _L), ("saved_at", _T))
+
 QUESTION_IMPORTS = _struct(("seq", _L), ("title", _S), ("body", _S), ("author_f_name", _S))
 REPLY_IMPORTS = _struct(
     ("seq", _L), ("body", _S), ("question_title", _S), ("parent_body", _S), ("author_f_name", _S)
@@ -50,6 +52,8 @@ BATCH_TABLES: dict[str, StructType] = {
     "user_saves": USER_SAVES,
     "question_saves": QUESTION_SAVES,
     "reply_saves": REPLY_SAVES,
+    "follow_saves": EDGE_SAVES,
+    "like_saves": EDGE_SAVES,
     "question_imports": QUESTION_IMPORTS,
     "reply_imports": REPLY_IMPORTS,
     "edge_imports": EDGE_IMPORTS,
@@ -80,9 +84,13 @@ SAVE_TARGETS: dict[str, str] = {
     "user_saves": "users",
     "question_saves": "questions",
     "reply_saves": "replies",
+    "follow_saves": "question_follows",
+    "like_saves": "question_likes",
 }
 SAVE_REQUIRED: dict[str, list[str]] = {
     "user_saves": ["f_name", "l_name"],
     "question_saves": ["title", "body", "user_id"],
     "reply_saves": ["body", "question_id", "user_id"],
+    "follow_saves": ["user_id", "question_id"],
+    "like_saves": ["user_id", "question_id"],
 }

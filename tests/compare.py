@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "users", "questions", "question_follows", "question_likes", "replies",
-    "user_saves", "question_saves", "reply_saves", "question_imports", "reply_imports", "edge_imports",
+    "user_saves", "question_saves", "reply_saves", "follow_saves", "like_saves", "question_imports", "reply_imports", "edge_imports",
 ]
 
 

@@ -71,7 +71,7 @@ def test_sketched_distinct_likers_on_a_large_question(spark):
     pairs = [(u, 7) for u in range(30000)] + [(rng.randrange(30000), 7) for _ in range(5000)]
     pairs += [(u, 8) for u in range(40)]
     got = {r["question_id"]: r["approx_likers"]
-           for r in sketches.approx_distinct_likers(likes_frame(spark, pairs), exact_below=1000).collect()}
+           for r in sketches.approx_distinct_likers(likes_frame(spark, pairs)).collect()}
     assert abs(got[7] - 30000) <= 0.05 * 30000
     assert got[8] == 40
 
