@@ -89,7 +89,10 @@ class Items:
         best: dict[int, tuple[float, int]] = {}
         for k, known in self.known.items():
             runs = shingles(codes, k)
-            hits = np.nonzero(np.isin(runs, known))[0]
+            # Only runs of words that items use can be theirs.
+            strange = np.concatenate([[0], np.cumsum(codes == 0)])
+            hits = np.nonzero(strange[k:] == strange[:-k])[0]
+            hits = hits[known[np.minimum(np.searchsorted(known, runs[hits]), len(known) - 1)] == runs[hits]]
             lengths = set(self.lengths[self.spans == k].tolist())
             longest = max(lengths)
             for near in np.split(hits, np.nonzero(np.diff(hits) > longest)[0] + 1) if len(hits) else []:
