@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,32 +150,34 @@ def score(docs: DataFrame, trained, order: int = ORDER, block_bytes: int = BLOCK
     requests = write_new(_requests(blocks, order), fresh_dir(spark, "language-model"))
     asked, named = requests.where("string is not null"), requests.where("word is not null")
     counts = write_new(asked.groupBy("string").agg(F.sum("n").alias("n")), fresh_dir(spark, "trie"))
-    words = write_new(named.groupBy("word").agg(F.sum("n").alias("n")), fresh_dir(spark, "words"))
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     # Six digits of a code length are enough, and shorter numbers make smaller shuffles.
-    lengths = code_lengths(counts, order).withColumn("value", F.col("value").cast("float").cast("double"))
-    answers = asked.select("_block", "string").join(lengths, "string").select("_block", "string", F.lit(None).cast("binary").alias("word"), "value")
-    answers = answers.unionByName(named.select("_block", "word").join(words, "word").select(
-        "_block", F.lit(None).cast("bigint").alias("string"), "word", F.col("n").cast("double").alias("value")))
-    floor = math.log10(total + kinds + 1)
+    lengths = code_lengths(counts, order).withColumn("value", F.col("value").cast("float"))
+    answers = asked.select("_block", "string").join(lengths, "string").select("_block", "string", F.lit(None).cast("binary").alias("word"), "value", F.lit(None).cast("bigint").alias("n"))
+    # Most distinct words occur once in all training texts: a word without an answer is one of these.
+    seen = named.select("_block", "word", F.sum("n").over(Window.partitionBy("word")).alias("n")).where("n != 1")
+    answers = answers.unionByName(seen.select("_block", F.lit(None).cast("bigint").alias("string"), "word", F.lit(None).cast("float").alias("value"), "n"))
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        values = answers.column("value").to_numpy()
-        is_word = answers.column("word").is_valid().to_numpy()
-        known = dict(zip(answers.column("word").filter(pa.array(is_word)).to_pylist(), np.log10(values[is_word] + 1).tolist()))
-        found, costs = answers.column("string").filter(pa.array(~is_word)).to_numpy(), values[~is_word]
+        is_word = answers.column("word").is_valid()
+        words, texts = answers.filter(is_word), answers.filter(pc.invert(is_word))
+        known = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist()))
+        found, costs = texts.column("string").to_numpy(), texts.column("value").to_numpy()
         by = np.argsort(found)
-        found, costs = found[by], costs[by]
+        found, costs = found[by], costs[by].astype(float)
         rows = []
         for text in docs.column("text"):
             text = normal(text.as_py())
-            logs = [known[t] for t in tokens(text)]
-            rows.append((len(logs), sum(v > 0 for v in logs), math.fsum(logs) - floor * len(logs),
-                         float(costs[np.searchsorted(found, strings(text, order))].sum())))
-        n, n_known, base, own = zip(*rows) if rows else ((),) * 4
-        return pa.table({"doc_id": docs.column("doc_id"), "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-                         "train_tokens": pa.array([total] * len(n), pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(own, pa.float64())})
+            n = np.array([known.get(t, 1) for t in tokens(text)])
+            own = np.sort(strings(text, order))  # sorted strings are looked up several times faster
+            rows.append((len(n), np.count_nonzero(n), np.log10(n + 1).sum(), (1 / n[n > 0]).sum(), costs[np.searchsorted(found, own)].sum()))
+        return pa.table([docs.column("doc_id"), docs.column("_trained"), *map(pa.array, np.array(rows, float).reshape(-1, 5).T)],
+                        ["doc_id", "_trained", "n_tokens", "n_known", "_logs", "_kinds", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.select("_block", "doc_id", "text").groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    scored = write_new(blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
+        run, f"doc_id {kind}, _trained boolean, n_tokens double, n_known double, _logs double, _kinds double, score double"), fresh_dir(spark, "scores"))
+    # A word that training texts hold n times adds 1/n at each place, so one in all.
+    total, kinds = scored.where("_trained").agg(F.coalesce(F.sum("n_tokens"), F.lit(0.0)), F.coalesce(F.sum("_kinds"), F.lit(0.0))).first()
+    floor = math.log10(total + round(kinds) + 1)
+    return scored.select("doc_id", F.col("n_tokens").cast("bigint").alias("n_tokens"), F.col("n_known").cast("bigint").alias("n_known"),
+                         F.lit(int(total)).cast("bigint").alias("train_tokens"), (F.col("_logs") - floor * F.col("n_tokens")).alias("base_score"), "score")
