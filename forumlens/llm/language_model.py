@@ -53,11 +53,38 @@ def strings(text: bytes, order: int = ORDER) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Add ``_block``: the key of the first row of each run of stored rows that hold about ``block_bytes``."""
-    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    length = max(1, int(block_bytes * rows / max(1, size)))
-    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))  # within the row's file split
-    return with_row_key(docs).withColumn("_block", F.col("_row") - place % length).drop("_row")
+    """Add ``_block``: the key of the first row of each run of stored rows that hold about ``block_bytes``.
+
+    A file split is cut into equal runs: a small rest would ask for most strings again.
+    """
+    rows = with_row_key(docs).withColumn("_split", F.shiftright("_row", 33))
+    runs = F.greatest(F.lit(1), F.round(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / block_bytes))
+    splits = rows.groupBy("_split").agg(F.ceil(F.count(F.lit(1)) / runs).alias("_length"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    # One small row per file split, and a broadcast join keeps the stored order.
+    return rows.join(F.broadcast(splits), "_split").withColumn("_block", F.col("_row") - place % F.col("_length")).drop("_row", "_split", "_length")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Small batches of rows of one block each, with its key."""
+    for batch in slices(batches):
+        blocks = batch.column("_block").to_numpy()
+        for part in np.split(np.arange(len(blocks)), np.nonzero(np.diff(blocks))[0] + 1):
+            if len(part):
+                yield int(blocks[part[0]]), batch.slice(int(part[0]), len(part))
+
+
+def _packed(blocks: DataFrame) -> DataFrame:
+    """``_block, ids, trained, texts, size``: neighbouring texts compressed together, each with its end symbol."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _runs(batches):
+            texts = b"".join(normal(t) + bytes([END]) for t in rows.column("text").to_pylist())
+            ids, trained = (pa.ListArray.from_arrays([0, len(rows)], rows.column(c)) for c in ("doc_id", "_trained"))
+            yield pa.RecordBatch.from_arrays([pa.array([block]), ids, trained, pa.array([pa.compress(texts, "zstd", asbytes=True)]), pa.array([len(texts)])],
+                                             ["_block", "ids", "trained", "texts", "size"])
+
+    kind = blocks.schema["doc_id"].dataType.simpleString()
+    return blocks.select("_block", "doc_id", "_trained", "text").mapInArrow(run, f"_block bigint, ids array<{kind}>, trained array<boolean>, texts binary, size bigint")
 
 
 def _requests(blocks: DataFrame, order: int) -> DataFrame:
@@ -81,24 +108,21 @@ def _requests(blocks: DataFrame, order: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows of a block are neighbours, so one block at a time is open.
         at, counts, known = None, [], Counter()
-        for batch in slices(batches):
-            blocks = batch.column("_block").to_numpy()
-            for part in np.split(np.arange(len(blocks)), np.nonzero(np.diff(blocks))[0] + 1):
-                if at is not None and at != blocks[part[0]]:
-                    yield merged(at, counts, known)
-                    counts, known = [], Counter()
-                at = int(blocks[part[0]])
-                rows = batch.slice(int(part[0]), len(part))
-                texts = [normal(t) for t in rows.column("text").to_pylist()]
-                trained = rows.column("_trained").to_pylist()
-                for weight in (1, 0):
-                    own = [t for t, train in zip(texts, trained) if train == weight]
-                    if own:
-                        counts.append(counted(own, weight))
-                        words = [w for t in own for w in tokens(t)]
-                        known.update(words if weight else dict.fromkeys(words, 0))
-                if len(counts) > 8:
-                    counts = [summed(counts)]
+        for block, rows in _runs(batches):
+            if at is not None and at != block:
+                yield merged(at, counts, known)
+                counts, known = [], Counter()
+            at = block
+            texts = [normal(t) for t in rows.column("text").to_pylist()]
+            trained = rows.column("_trained").to_pylist()
+            for weight in (1, 0):
+                own = [t for t, train in zip(texts, trained) if train == weight]
+                if own:
+                    counts.append(counted(own, weight))
+                    words = [w for t in own for w in tokens(t)]
+                    known.update(words if weight else dict.fromkeys(words, 0))
+            if len(counts) > 8:
+                counts = [summed(counts)]
         if at is not None:
             yield merged(at, counts, known)
 
@@ -165,16 +189,16 @@ def score(docs: DataFrame, trained, order: int = ORDER, block_bytes: int = BLOCK
         by = np.argsort(found)
         found, costs = found[by], costs[by].astype(float)
         rows = []
-        for text in docs.column("text"):
-            text = normal(text.as_py())
-            n = np.array([known.get(t, 1) for t in tokens(text)])
-            own = np.sort(strings(text, order))  # sorted strings are looked up several times faster
-            rows.append((len(n), np.count_nonzero(n), np.log10(n + 1).sum(), (1 / n[n > 0]).sum(), costs[np.searchsorted(found, own)].sum()))
-        return pa.table([docs.column("doc_id"), docs.column("_trained"), *map(pa.array, np.array(rows, float).reshape(-1, 5).T)],
+        for pack, size in zip(docs.column("texts"), docs.column("size").to_pylist()):
+            for text in pa.decompress(pack.as_buffer(), size, "zstd", asbytes=True).split(bytes([END]))[:-1]:
+                n = np.array([known.get(t, 1) for t in tokens(text)])
+                own = np.sort(strings(text, order))  # sorted strings are looked up several times faster
+                rows.append((len(n), np.count_nonzero(n), np.log10(n + 1).sum(), (1 / n[n > 0]).sum(), costs[np.searchsorted(found, own)].sum()))
+        return pa.table([pc.list_flatten(docs.column("ids")), pc.list_flatten(docs.column("trained")), *map(pa.array, np.array(rows, float).reshape(-1, 5).T)],
                         ["doc_id", "_trained", "n_tokens", "n_known", "_logs", "_kinds", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = write_new(blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
+    scored = write_new(_packed(blocks).groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
         run, f"doc_id {kind}, _trained boolean, n_tokens double, n_known double, _logs double, _kinds double, score double"), fresh_dir(spark, "scores"))
     # A word that training texts hold n times adds 1/n at each place, so one in all.
     total, kinds = scored.where("_trained").agg(F.coalesce(F.sum("n_tokens"), F.lit(0.0)), F.coalesce(F.sum("_kinds"), F.lit(0.0))).first()
