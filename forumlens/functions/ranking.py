@@ -80,3 +80,22 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     return (ranged.join(F.broadcast(lower), "_part")
             .withColumn(out_col, F.greatest(F.col("_below"), F.max(value_col).over(within)))
             .drop("_part", "_below"))
+
+
+def running_sums_before(df: DataFrame, key: str, order_col: str, sums: dict[str, Column]) -> DataFrame:
+    """Add each ``sums`` column: its sum over rows of the same ``key`` with a lower ``order_col`` (0 for the first).
+
+    ``(key, order_col)`` is unique.  Rows are range-partitioned by both, so a key with a large share
+    of all rows spreads over many ranges; each range adds the totals its key has in the ranges below.
+    """
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    valued = df.select("*", *[value.alias(f"_v_{name}") for name, value in sums.items()])
+    ranged = materialize(valued.repartitionByRange(parts, key, order_col).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A key has at most one row per range here.
+    lower = (ranged.groupBy(key, "_part").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+             .select(key, "_part", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}") for n in sums]))
+    within = Window.partitionBy(key, "_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.join(lower, [key, "_part"])
+    return summed.select(*df.columns, *[
+        (F.col(f"_b_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0))).alias(n) for n in sums])

@@ -7,7 +7,7 @@ and avoids hashing long text columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,14 @@ def once_wide(df: DataFrame, key: str = "id", copies_share_key: bool = False) ->
         return dealt.distinct()
     # Rows without a key are not copies of each other.
     return dealt.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()).distinct())
+
+
+def text_digest(*columns: str) -> Column:
+    """SHA-256 of the columns, nulls told apart: stands for long text in comparisons and shuffles."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def once_keys(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct rows of ``df`` cut to ``columns``; the other columns travel as a digest."""
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*columns, text_digest(*rest).alias("_rest")).distinct().select(*columns)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once, once_by_id, repeated_keys
+from forumlens.functions.rows import once, once_by_id, once_keys, repeated_keys
 from forumlens.functions.text import folded
 from forumlens.sources.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED, SAVE_REQUIRED, SAVE_TARGETS
 
@@ -75,9 +75,11 @@ def check_foreign_keys(tables) -> DataFrame:
 def fk_orphan_counts(tables) -> DataFrame:
     """Per declared reference: orphaned rows, null rows and distinct missing values (always 8 rows)."""
     tables = dict(_tables(tables))
+    references = {child: [c for t, c, _ in FOREIGN_KEYS if t == child] for child, _, _ in FOREIGN_KEYS}
+    rows = {child: once_keys(tables[child], columns) for child, columns in references.items()}
     frames = []
     for child, column, parent in FOREIGN_KEYS:
-        per_value = once(tables[child]).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        per_value = rows[child].groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         marked = per_value.join(_parent_ids(tables, parent).withColumn("_found", F.lit(True)),
                                 F.col("_v") == F.col("_pid"), "left")
         orphan = F.col("_v").isNotNull() & F.col("_found").isNull()

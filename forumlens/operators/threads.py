@@ -149,13 +149,26 @@ def reply_ancestors(replies: DataFrame) -> DataFrame:
 
 
 def reply_subtree_size(replies: DataFrame) -> DataFrame:
-    """Per well-formed reply: descendants at any depth and the height of its subtree."""
+    """Per well-formed reply: descendants at any depth and the height of its subtree.
+
+    After k rounds a reply knows its descendants less than 2^k hops below.  Each round adds
+    what the replies exactly 2^k hops below know, so there is one row per reply and round.
+    """
     ok = well_formed(replies)
-    below = ancestor_pairs(ok).groupBy(F.col("ancestor_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("descendants"), F.max("distance").alias("height"))
-    return ok.select("id").join(below, "id", "left").select(
-        "id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"),
-        F.coalesce("height", F.lit(0)).cast("bigint").alias("height"))
+    sizes = ok.select("id", F.lit(0).cast("bigint").alias("descendants"), F.lit(0).cast("bigint").alias("height"))
+    climbing = ok.where(F.col("depth") >= 1).select("id", F.col("parent_id").alias("ptr"), "depth")
+    step = 1
+    while not climbing.isEmpty():
+        below = (climbing.join(sizes, "id").groupBy(F.col("ptr").alias("id"))
+                 .agg(F.sum(F.col("descendants") + 1).alias("_more"), F.max(F.col("height") + step).alias("_lower")))
+        sizes = materialize(sizes.join(below, "id", "left").select(
+            "id", (F.col("descendants") + F.coalesce("_more", F.lit(0))).alias("descendants"),
+            F.greatest("height", "_lower").alias("height")))
+        step *= 2
+        hop = climbing.select(F.col("id").alias("ptr"), F.col("ptr").alias("_up"))
+        climbing = materialize(climbing.where(F.col("depth") >= step).join(hop, "ptr")
+                               .select("id", F.col("_up").alias("ptr"), "depth"))
+    return sizes
 
 
 def thread_participants(replies: DataFrame) -> DataFrame:
