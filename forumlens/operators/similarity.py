@@ -6,15 +6,14 @@ like sets, so no returned value is an estimate.  A band's key combines several
 minimum hashes, so only users whose sets agree on all of them share a bucket;
 a hot question alone never puts its whole audience in one bucket.
 
-Co-liked questions: the exact count of common likers per question pair, from
-the likes of users who like two or more qualifying questions.  Both jobs
+Co-liked questions: the exact count of common likers per question pair.  Both jobs
 enumerate pairs inside groups (a user's questions, an LSH bucket's users) with
 ``pairs_within_groups``, which spreads a huge group over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.pairs import pairs_within_groups
@@ -79,15 +78,39 @@ def similar_users_by_likes(likes: DataFrame, threshold: float = 0.5, min_likes:
 def co_liked_question_pairs(likes: DataFrame, min_common: int = 5) -> DataFrame:
     """Question pairs (a < b) with at least ``min_common`` common likers, counted exactly.
 
-    Questions with fewer than ``min_common`` likers cannot qualify and are
-    dropped first, then users left with fewer than two questions.
+    Every question sets its ``min_common - 1`` heaviest likers aside.  Of a qualifying pair's
+    common likers the lightest is set aside by neither question, so the pairs within each user's
+    other likes hold every result, and a user who likes very much is rarely paired at all.
+    The likers set aside are then looked up for each pair found.
     """
     sets = materialize(liked_sets(likes))
     popular = sets.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
-    sets = sets.join(popular, "question_id", "left_semi")
-    active = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    sets = materialize(sets.join(active, "user_id", "left_semi"))
-    pairs = pairs_within_groups(sets, ["user_id"], "question_id", a="question_a", b="question_b")
-    return (pairs.groupBy("question_a", "question_b").agg(F.count(F.lit(1)).alias("common_likers"))
+    sets = sets.join(popular.select("question_id"), "question_id", "left_semi")
+    weights = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_likes"))
+    heaviest_first = Window.partitionBy("question_id").orderBy(F.col("_likes").desc(), F.col("user_id").desc())
+    weighed = materialize(sets.join(weights, "user_id"))
+    aside = materialize(weighed.withColumn("_r", F.row_number().over(heaviest_first)).where(F.col("_r") < min_common)
+                        .select("user_id", "question_id"))
+    light = materialize(weighed.select("user_id", "question_id").join(aside, ["user_id", "question_id"], "left_anti"))
+    found = materialize(pairs_within_groups(light, ["user_id"], "question_id", a="question_a", b="question_b")
+                        .groupBy("question_a", "question_b").agg(F.count(F.lit(1)).alias("_light")))
+
+    heavy = aside.groupBy("question_id").agg(F.collect_list("user_id").alias("_h"))
+    pairs = found
+    for side in ("question_a", "question_b"):
+        pairs = pairs.join(heavy.select(F.col("question_id").alias(side), F.col("_h").alias(f"_h_{side}")), side, "left")
+        pairs = pairs.withColumn(f"_h_{side}", F.coalesce(f"_h_{side}", F.array().cast("array<bigint>")))
+    pairs = pairs.withColumn("_known", F.col("_light") + F.size(F.array_intersect("_h_question_a", "_h_question_b")))
+
+    def asked(side: str, other: str) -> Column:
+        return F.transform(F.array_except(f"_h_{side}", f"_h_{other}"),
+                           lambda u: F.struct(u.alias("user_id"), F.col(other).alias("question_id")))
+    lookups = (pairs.select("question_a", "question_b", F.explode(F.concat(
+        asked("question_a", "question_b"), asked("question_b", "question_a"))).alias("_l"))
+        .select("question_a", "question_b", "_l.*"))
+    more = (lookups.join(light, ["user_id", "question_id"]).groupBy("question_a", "question_b")
+            .agg(F.count(F.lit(1)).alias("_more")))
+    return (pairs.select("question_a", "question_b", "_known").join(more, ["question_a", "question_b"], "left")
+            .withColumn("common_likers", F.col("_known") + F.coalesce("_more", F.lit(0)))
             .where(F.col("common_likers") >= min_common)
             .select("question_a", "question_b", F.col("common_likers").cast("bigint")))

@@ -157,3 +157,24 @@ def test_like_prediction_beats_the_mean_on_held_out_questions(spark):
     preds = learning.predict_question_likes(spark.createDataFrame(qs, QUESTIONS), likes_frame(spark, pairs), users)
     err = learning.holdout_error(preds)
     assert err["model_rmse"] < 0.7 * err["mean_rmse"]
+
+
+def test_history_holds_only_earlier_questions_and_shown_likes(spark):
+    users = spark.createDataFrame([(1, "a", "b")], USERS)
+    asked = [(q, f"t{q}", "b", 1) for q in range(1, 41)] + [(99, None, None, None), (98, "t", "b", None)]
+    pairs = [(u, q) for q in range(1, 41) for u in range(q % 5)]
+
+    def features(questions, liked):
+        rows = learning.question_features(spark.createDataFrame(questions, QUESTIONS), likes_frame(spark, liked), users)
+        return {r["id"]: r for r in rows.collect()}
+    got = features(asked, pairs)
+    held = {q for q, r in got.items() if r["holdout"]}
+    assert held & set(range(1, 40)) and got[99]["earlier_questions"] == 0
+    for q in range(1, 41):
+        assert got[q]["earlier_questions"] == q - 1
+        assert got[q]["earlier_likes"] == sum(e % 5 for e in range(1, q) if e not in held)
+    later = features(asked + [(41, "t41", "b", 1)], pairs + [(u, 41) for u in range(30)])
+    more_held_likes = features(asked, pairs + [(u, q) for q in held for u in range(50, 60)])
+    history = learning.FEATURES
+    for q in range(1, 41):
+        assert [later[q][c] for c in history] == [got[q][c] for c in history] == [more_held_likes[q][c] for c in history]
