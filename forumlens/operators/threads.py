@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.ranking import top_n
+from forumlens.functions.ranking import running_sums_before, top_n
 from forumlens.functions.rows import once_by_id
 from forumlens.sources.sinks import materialize
 
@@ -149,12 +149,16 @@ def reply_ancestors(replies: DataFrame) -> DataFrame:
 
 
 def reply_subtree_size(replies: DataFrame) -> DataFrame:
-    """Per well-formed reply: descendants at any depth and the height of its subtree.
+    """Per well-formed reply: descendants at any depth and the height of its subtree."""
+    return subtree_sizes(well_formed(replies))
+
+
+def subtree_sizes(ok: DataFrame) -> DataFrame:
+    """``(id, descendants, height)`` of the given well-formed replies.
 
     After k rounds a reply knows its descendants less than 2^k hops below.  Each round adds
     what the replies exactly 2^k hops below know, so there is one row per reply and round.
     """
-    ok = well_formed(replies)
     sizes = ok.select("id", F.lit(0).cast("bigint").alias("descendants"), F.lit(0).cast("bigint").alias("height"))
     climbing = ok.where(F.col("depth") >= 1).select("id", F.col("parent_id").alias("ptr"), "depth")
     step = 1
@@ -171,6 +175,30 @@ def reply_subtree_size(replies: DataFrame) -> DataFrame:
     return sizes
 
 
+def thread_reading_order(replies: DataFrame) -> DataFrame:
+    """Per well-formed reply: its position in its thread as a page shows it, and its indentation.
+
+    A reply comes one place after its parent, plus the replies in its earlier siblings' subtrees.
+    Those distances are summed up to the root by doubling the hops covered each round.
+    """
+    ok = well_formed(replies)
+    below = ok.where(F.col("depth") >= 1).join(subtree_sizes(ok), "id").select(
+        "id", "root_id", "parent_id", "depth", (F.col("descendants") + 1).alias("_size"))
+    after_parent = running_sums_before(below, "parent_id", "id", {"_before": F.col("_size")})
+    placed = materialize(after_parent.select("id", "root_id", "depth", F.col("parent_id").alias("ptr"),
+                                             (F.col("_before") + 1).alias("_offset")))
+    deepest = placed.agg(F.max("depth")).first()[0] or 0
+    step = 1
+    while step < deepest:
+        hop = placed.select(F.col("id").alias("ptr"), F.col("ptr").alias("_up"), F.col("_offset").alias("_more"))
+        moved = placed.where(F.col("depth") > step).join(hop, "ptr").select(
+            "id", "root_id", "depth", F.col("_up").alias("ptr"), (F.col("_offset") + F.col("_more")).alias("_offset"))
+        placed = materialize(placed.where(F.col("depth") <= step).unionByName(moved))
+        step *= 2
+    roots = ok.where(F.col("depth") == 0).select("id", "root_id", F.lit(1).cast("bigint").alias("position"), "depth")
+    return roots.unionByName(placed.select("id", "root_id", (F.col("_offset") + 1).alias("position"), "depth"))
+
+
 def thread_participants(replies: DataFrame) -> DataFrame:
     """Per thread root: question, replies in the thread, distinct writers and greatest depth."""
     ok = well_formed(replies)

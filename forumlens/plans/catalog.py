@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.plans import analytics, checks, graphs, loads, reads, saves, streams, threads
+from forumlens.plans import activity, analytics, checks, graphs, loads, reads, saves, streams, threads
 
-_MODULES = (reads, checks, saves, loads, threads, graphs, analytics, streams)
+_MODULES = (reads, checks, saves, loads, threads, graphs, analytics, streams, activity)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -28,6 +28,10 @@ def reply_subtree_size(spark: SparkSession, base: str) -> DataFrame:
     return threads.reply_subtree_size(_replies(spark, base))
 
 
+def thread_reading_order(spark: SparkSession, base: str) -> DataFrame:
+    return threads.thread_reading_order(_replies(spark, base))
+
+
 def thread_participants(spark: SparkSession, base: str) -> DataFrame:
     return threads.thread_participants(_replies(spark, base))
 

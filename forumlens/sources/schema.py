@@ -40,6 +40,14 @@ EDGE_IMPORTS = _struct(
     ("seq", _L), ("kind", _S), ("user_f_name", _S), ("question_title", _S), ("question_body", _S)
 )
 
+# Creation times of store rows, by the table whose ids they carry.
+TIMES = _struct(("id", _L), ("created_at", _T))
+TIME_TABLES: dict[str, str] = {
+    "question_likes": "question_like_times",
+    "question_follows": "question_follow_times",
+    "replies": "reply_times",
+}
+
 FORUM_TABLES: dict[str, StructType] = {
     "users": USERS,
     "questions": QUESTIONS,

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "users", "questions", "question_follows", "question_likes", "replies",
     "user_saves", "question_saves", "reply_saves", "follow_saves", "like_saves", "question_imports", "reply_imports", "edge_imports",
+    "question_like_times", "question_follow_times", "reply_times",
 ]
 
 
