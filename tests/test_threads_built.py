@@ -61,3 +61,22 @@ def test_ancestors_and_subtrees(replies):
     sizes = {r["id"]: (r["descendants"], r["height"]) for r in threads.reply_subtree_size(replies).collect()}
     assert sizes[1] == (40, 40) and sizes[100] == (3, 2) and sizes[41] == (0, 0)
     assert set(sizes) == ok
+
+
+def test_reading_order_is_a_walk_down_the_thread(replies):
+    parent = shapes()
+    children = {}
+    for i in sorted(parent):
+        children.setdefault(parent[i], []).append(i)
+    want = {}
+
+    def visit(i, root, depth, place):
+        want[i] = (root, place, depth)
+        place += 1
+        for child in children.get(i, []):
+            place = visit(child, root, depth + 1, place)
+        return place
+    for root in children[None]:
+        visit(root, root, 0, 1)
+    got = {r["id"]: (r["root_id"], r["position"], r["depth"]) for r in threads.thread_reading_order(replies).collect()}
+    assert got == want
