@@ -120,7 +120,8 @@ def aligned(a: bytes, b: bytes) -> int:
 def passages(anchors: list[dict], min_words: int, at_least: float) -> list[tuple[int, int, float, list[int]]]:
     """``(first word, words, identity, sources)`` of one document's repeated passages."""
     by_source = defaultdict(list)
-    for a in anchors:
+    # Rows arrive in any order; in order of place equal scores are always settled alike.
+    for a in sorted(anchors, key=lambda a: a["place"]):
         by_source[a["source"]].append(a)
     pieces = []
     for source, own in by_source.items():
