@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import decontamination, line_dedup, mixing, quality, simhash
-from forumlens.llm.text import packed
+from forumlens.llm.text import NOT_SPACE, packed
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import table_path
 
@@ -25,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without later copies of repeated lines; documents left empty by it go."""
+    """Texts without later copies of repeated lines; documents left without a word by it go."""
     cleaned = line_dedup.without_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | (F.col("text") != ""))
+    left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(NOT_SPACE))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

@@ -2,17 +2,18 @@
 
 Every line that occurs twice or more becomes a symbol, and a document a sequence of
 symbols.  Prefix doubling orders the suffixes of all sequences: a rank by the first 2^k
-lines and the rank 2^k lines further on give the order by 2^(k+1) lines.  Neighbours in the
-suffix array that share enough leading lines form an interval, which holds all copies of one
-run.  The first copy stays, the later ones are deleted.
+lines and the rank 2^k lines further on give the order by 2^(k+1) lines.  The suffixes that
+begin with one run form an interval of the suffix array, which the ranks of the run's first
+and last 2^k lines name.  The first copy of a run stays, the later ones are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions.ranking import running_max_before
 from forumlens.llm.text import NOT_SPACE, packed, with_row_key
 from forumlens.sources.sinks import materialize
 
@@ -41,41 +42,47 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def later_copies(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``_row, _gone``: for each document with later copies the numbers of their lines.
 
-    A run starts at any line and goes on until it has ``min_chars`` characters; longer repeats
-    are chains of such runs.  The first copy is the first in stored order.
+    A repeated run of any length with ``min_chars`` characters or more in all is deleted whole.
+    Each of its lines lies in a short run inside it: one that reaches ``min_chars`` with its last
+    line, or would fall below without its first.  So only such runs are compared.  The first copy
+    is the first in stored order.
     """
-    suffixes = materialize(repeated_lines(docs))
     ahead = Window.partitionBy("_row").orderBy("_pos")
     # The lines after each line, as far as a run of one-character lines could need them.
-    near = F.collect_list(F.struct("_pos", "_chars", "_rank", "_line")).over(ahead.rowsBetween(0, min_chars - 1))
+    near = F.collect_list(F.struct("_pos", "_chars")).over(ahead.rowsBetween(0, min_chars - 1))
     joined = F.filter(near, lambda x, i: x["_pos"] == F.col("_pos") + i)
-    run = F.aggregate(joined, F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines")), lambda a, x: F.when(
-        a["chars"] >= min_chars, a).otherwise(F.struct((a["chars"] + x["_chars"]).alias("chars"), (a["lines"] + 1).alias("lines"))))
-    suffixes = suffixes.withColumn("_head", joined).withColumn("_run", run)
-    suffixes = materialize(suffixes.withColumn("_length", F.when(F.col("_run.chars") >= min_chars, F.col("_run.lines"))).drop("_run"))
-    longest = suffixes.agg(F.max("_length")).first()[0]
-    if longest is None:
-        return suffixes.select("_row", F.array("_line").alias("_gone")).limit(0)
-    ranks, covered = suffixes.select("_row", "_pos", "_rank"), 1
-    while covered < longest:  # ranks by more lines than the longest run has would order nothing anew
+
+    def longer(a: Column, x: Column) -> Column:
+        chars = a["chars"] + x["_chars"]
+        return F.struct(chars.alias("chars"), (a["short"] + (chars < min_chars).cast("int")).alias("short"),
+                        (a["needed"] + (chars - F.col("_chars") < min_chars).cast("int")).alias("needed"))
+
+    # How many runs from this line on are too short, and how many would be without this line.
+    run = F.aggregate(joined, F.struct(*[F.lit(0).alias(c) for c in ("chars", "short", "needed")]), longer)
+    suffixes = repeated_lines(docs).withColumn("_run", run)
+    least = F.when(F.col("_run.chars") >= min_chars, F.col("_run.short") + 1)
+    suffixes = materialize(suffixes.select("_row", "_pos", "_line", "_rank", least.alias("_least"), F.greatest(least, "_run.needed").alias("_most")))
+    longest = suffixes.agg(F.max(F.when(F.col("_least").isNotNull(), F.col("_most")))).first()[0] or 1
+    covered, runs = 1, []
+    while True:
+        # Runs of ``covered`` to twice as many lines, named by their first and last ``covered`` lines.
+        near = F.collect_list(F.struct("_rank", "_line")).over(ahead.rowsBetween(0, 2 * covered - 2))
+        low, high = F.greatest("_least", F.lit(covered)), F.least("_most", F.lit(2 * covered - 1))
+        fitting = suffixes.withColumn("_near", near).where(F.col("_least").isNotNull() & (low <= high))
+        runs.append(fitting.withColumn("_length", F.explode(F.sequence(low, high))).select(
+            "_row", "_pos", "_length", "_rank", F.get("_near", F.col("_length") - covered)["_rank"].alias("_last"),
+            F.slice("_near._line", F.lit(1), F.col("_length")).alias("_lines")))
+        if 2 * covered > longest:
+            break
         follows = F.lead("_pos", covered).over(ahead) == F.col("_pos") + covered
-        pairs = ranks.withColumn("_next", F.when(follows, F.lead("_rank", covered).over(ahead)).otherwise(0))
+        pairs = suffixes.withColumn("_next", F.when(follows, F.lead("_rank", covered).over(ahead)).otherwise(0))
         named = _ranked(pairs.select("_rank", "_next").distinct(), "_rank", "_next")
-        ranks = materialize(pairs.join(named, ["_rank", "_next"]).select("_row", "_pos", F.col("_new").alias("_rank")))
+        suffixes = materialize(pairs.join(named, ["_rank", "_next"]).drop("_rank", "_next").withColumnRenamed("_new", "_rank"))
         covered *= 2
-    placed = (suffixes.where("_length is not null").withColumn("_lines", F.transform(F.slice("_head", F.lit(1), F.col("_length")), lambda x: x["_line"]))
-              .withColumn("_head", F.transform("_head", lambda x: x["_rank"]))
-              .drop("_rank").join(ranks, ["_row", "_pos"]))
-    array = placed.groupBy("_rank").agg(F.min(F.struct("_row", "_pos")).alias("_first"), F.min(F.struct("_length", F.slice("_head", F.lit(1), F.col("_length")).alias("run"))).alias("_own"))
-    # The neighbour before each suffix, then the start of the interval that both lie in.
-    array = running_max_before(array, "_rank", F.struct("_rank", "_own"), "_before")
-    shares = F.slice(F.col("_before._own.run"), F.lit(1), F.col("_own._length")) == F.col("_own.run")
-    array = array.withColumn("_start", F.when(F.coalesce(shares, F.lit(False)), F.lit(None)).otherwise(F.col("_rank")))
-    array = running_max_before(array, "_rank", "_start", "_open").withColumn("_interval", F.coalesce("_start", "_open"))
-    firsts = array.groupBy("_interval").agg(F.min("_first").alias("_kept"))
-    copies = placed.join(array.select("_rank", "_interval").join(firsts, "_interval"), "_rank")
-    return (copies.where(F.struct("_row", "_pos") > F.col("_kept")).select("_row", F.explode("_lines").alias("_line"))
-            .groupBy("_row").agg(F.collect_set("_line").alias("_gone")))
+    found, name = materialize(reduce(DataFrame.unionByName, runs)), ["_length", "_rank", "_last"]
+    firsts = materialize(found.groupBy(name).agg(F.min(F.struct("_row", "_pos")).alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    copies = found.join(firsts, name).where(F.struct("_row", "_pos") > F.col("_kept"))
+    return copies.select("_row", F.explode("_lines").alias("_line")).groupBy("_row").agg(F.collect_set("_line").alias("_gone"))
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forumlens.llm import decontamination, line_dedup, mixing, passages, simhash
 from forumlens.sources.sinks import fresh_dir, write_new
 
@@ -28,6 +29,31 @@ def test_line_dedup_keeps_first_copies_only(spark):
     assert found[6].n_removed == 1 and line_dedup.without_repeated_lines(stored(spark, ["only"])).first().text == "only"
 
 
+def test_line_dedup_deletes_whole_runs(spark):
+    rng = random.Random(4)
+    lines = ["a", "bc", "def", "ghijk", "a line of 20 letters", "eleven char", ""]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(60)]
+    kept = [[x for x in t.split("\n") if x] for t in texts]
+    gone, seen = [set() for _ in texts], set()
+    for i, own in enumerate(kept):
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = tuple(own[start:end])
+                if sum(map(len, run)) >= 20 and run in seen:
+                    gone[i].update(range(start, end))
+            seen.update(tuple(own[start:end]) for end in range(start + 1, len(own) + 1))
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(stored(spark, texts)).collect()}
+    for i, own in enumerate(kept):
+        assert [x for x in found[i].text.split("\n") if x] == [x for k, x in enumerate(own) if k not in gone[i]], texts[i]
+        assert found[i].n_removed == len(gone[i])
+
+
+def test_texts_without_a_word_left_go(spark):
+    text = "a line of more than twenty characters\n\n\nshort end"
+    left = corpus_pipeline.line_dedup_stage(spark, stored(spark, [text, text, " ", None]), "")
+    assert {r.doc_id for r in left.collect()} == {0, 2, 3}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = random.Random(5)
     base = prose(rng, 400)
