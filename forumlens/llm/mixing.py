@@ -1,10 +1,11 @@
-"""Mix sources to target weights by a low-discrepancy schedule of equal-token blocks.
-
-The documents of each source are shuffled into one stream of words and the stream is
-cut into blocks of equally many words.  The mix is a row of slots.  Slot i stands at the
-point frac(i * golden ratio), and the source whose share of [0, 1) holds that point fills
-the slot with its next block, starting over when its stream ends.  Such points spread
-evenly, so every stretch of the mix, not only the whole, is close to the weights.
+"""Mix sources to target weights by a low-discrepancy schedule of blocks of words.
+
+The documents of each source are shuffled into one stream of words, which starts over when it
+ends and stops at the source's target.  The stream is cut into equal blocks: of about the same
+length for all sources, but shorter where a source would fill only a few.  The blocks of a source
+stand at even distances in [0, 1), shifted by multiples of the golden ratio so that those of
+different sources do not meet, and fill the slots of the mix in this order.  So every stretch
+of the mix, not only the whole, is close to the weights.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.functions.ranking import global_rank
 from forumlens.llm.text import NOT_SPACE, SPACES, with_row_key
 from forumlens.sources.sinks import fresh_dir, write_new
 
 GOLDEN = (math.sqrt(5) - 1) / 2
-CELLS = 1024
 CHUNK_ROWS = 4096
 
 
@@ -69,49 +70,47 @@ class Mix:
 
     ``sizes``: ``_row, doc_id, source, size`` and the source's ``source_size, target``.
     ``pieces``: ``slot, _row, first_word, n_words`` in the mix; a block may cut a document.
-    A null or empty text has size 0 and no piece.  No block is used over ``most_repeats``
-    times.  The order depends on ``seed`` and the stored rows only.
+    A null or empty text has size 0 and no piece.  Every source with words gives as many as its
+    target, in ``least_slots`` slots or more where it has the words for them.  The order depends
+    on ``seed`` and the stored rows only.
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3,
-                 slots_per_source: int = 512, seed: int = 7):
+                 slots_per_source: int = 512, seed: int = 7, least_slots: int = 64):
         spark = docs.sparkSession
         size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(NOT_SPACE + "+")).cast("bigint")
         stored = write_new(with_row_key(docs.select("doc_id", "source", size.alias("size"))), fresh_dir(spark, "mix"))
         targets = write_new(source_targets(stored, weights, most_repeats), fresh_dir(spark, "mix-targets"))
         self.sizes = stored.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         rows, words = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-        slots = slots_per_source * targets.count()
-        self.block = max(1, math.ceil(words / max(1, slots)))
+        longest = max(1, math.ceil(words / max(1, slots_per_source * targets.count())))
+        # Whole words to take from a source, and the words of each of its blocks.
+        wanted = F.greatest(F.round("target").cast("bigint"), F.lit(1))
+        lengths = {"_wanted": wanted, "_length": F.least(F.lit(longest), F.ceil(wanted / least_slots)).cast("bigint")}
         bits = max(0, math.ceil(math.log2(max(1, rows) / CHUNK_ROWS)))
         shuffled = self.sizes.where("size > 0").withColumn("_order", F.xxhash64(F.lit(seed), "_row"))
         # The high bits of the shuffling hash cut each source into chunks of about CHUNK_ROWS rows or fewer.
         chunk = F.shiftright("_order", 64 - bits) if bits else F.lit(0)
-        streamed = _total_before(shuffled, chunk, "_order", F.col("size"), "_start")
-        blocks = streamed.select(
-            "_source_no", "_row", "_start", "size",
-            F.explode(F.sequence(F.expr(f"_start div {self.block}"), F.expr(f"(_start + size - 1) div {self.block}"))).alias("_block"))
-        first = F.greatest(F.col("_start"), F.col("_block") * self.block)
-        last = F.least(F.col("_start") + F.col("size"), (F.col("_block") + 1) * self.block)
-        cut = blocks.select("_source_no", "_block", "_row", (first - F.col("_start")).alias("first_word"), (last - first).alias("n_words"))
-        self.pieces = cut.join(self._schedule(targets, words, most_repeats), ["_source_no", "_block"]).drop("_source_no", "_block")
-
-    def _schedule(self, targets: DataFrame, words: int, most_repeats: int) -> DataFrame:
+        streamed = _total_before(shuffled, chunk, "_order", F.col("size"), "_start").withColumns(lengths).where("_start < _wanted")
+        repeats = F.sequence(F.lit(0).cast("bigint"), F.expr("(_wanted - 1 - _start) div source_size"))
+        taken = (streamed.withColumn("_repeat", F.explode(repeats)).withColumn("_from", F.col("_start") + F.col("_repeat") * F.col("source_size"))
+                 .withColumn("_to", F.least(F.col("_from") + F.col("size"), "_wanted")))
+        blocks = taken.withColumn("_block", F.explode(F.sequence(F.expr("_from div _length"), F.expr("(_to - 1) div _length"))))
+        first = F.greatest("_from", F.col("_block") * F.col("_length"))
+        last = F.least("_to", (F.col("_block") + 1) * F.col("_length"))
+        cut = blocks.select("_source_no", "_block", "_row", (first - F.col("_from")).alias("first_word"), (last - first).alias("n_words"))
+        schedule = self._schedule(targets.where("source_size > 0").withColumns(lengths))
+        self.pieces = cut.join(schedule, ["_source_no", "_block"]).drop("_source_no", "_block")
+
+    @staticmethod
+    def _schedule(sources: DataFrame) -> DataFrame:
         """``slot, _source_no, _block``: which block fills each slot."""
-        spark, count = targets.sparkSession, math.ceil(words / self.block)
-        until = F.sum("target").over(Window.orderBy("_source_no")) / max(1, words)
-        shares = (targets.select("_source_no", "source_size", "target", until.alias("_to"))
-                  .withColumn("_from", F.col("_to") - F.col("target") / max(1, words)))
-        # Sources and slots meet in cells of [0, 1), so the lookup is a join on equal keys.
-        shares = shares.withColumn("_cell", F.explode(F.sequence(F.floor(F.col("_from") * CELLS), F.floor(F.col("_to") * CELLS))))
-        point = F.col("slot") * F.lit(GOLDEN)
-        slots = (spark.range(count).withColumnRenamed("id", "slot").withColumn("_point", point - F.floor(point))
-                 .withColumn("_cell", F.floor(F.col("_point") * CELLS)))
-        filled = slots.join(shares, "_cell").where("_point >= _from and _point < _to")
-        ranked = _total_before(filled, F.expr(f"slot div {CHUNK_ROWS}"), "slot", F.lit(1), "_rank")
-        blocks = F.expr(f"(source_size + {self.block - 1}) div {self.block}")
-        return (ranked.withColumn("_blocks", blocks).where(F.col("_rank") < most_repeats * F.col("_blocks"))
-                .select("slot", "_source_no", (F.col("_rank") % F.col("_blocks")).alias("_block")))
+        count, shift = F.expr("(_wanted + _length - 1) div _length"), (F.col("_source_no") + 1) * F.lit(GOLDEN)
+        blocks = sources.select("_source_no", count.alias("_count"), (shift - F.floor(shift)).alias("_shift"),
+                                F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("_block"))
+        placed = blocks.select("_source_no", "_block", ((F.col("_block") + F.col("_shift")) / F.col("_count")).alias("_place"))
+        ranked = global_rank(placed, [F.col(c) for c in ("_place", "_source_no", "_block")], "_rank")
+        return ranked.select((F.col("_rank") - 1).alias("slot"), "_source_no", "_block")
 
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken``: words that the mix takes of every document, repeats counted."""
