@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 from forumlens.llm.text import NOT_SPACE, words
 
 WINDOW = 5
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 # For each rate the smallest spread between quartiles that counts as real.  Where
 # nearly all documents share one value (no symbols, no repeats) the measured spread
 # is zero, and any other value would look extreme.
-RATES = {"symbol_rate": 0.01, "dup_line_rate": 0.05, "repeat_rate": 0.05, "word_length": 0.6}
+SPREADS = {"symbol_rate": 0.01, "word_length": 0.6}
+# Most documents repeat nothing, so quartiles say nothing about these rates.  Their limit is the
+# value that one document in a hundred exceeds, but never under the one given here.
+TAILS = {"dup_line_rate": 0.05, "repeat_rate": 0.05}
+RATES = [*SPREADS, *TAILS]
+SKETCH_SIZE = 1600  # ranks are right to about a fifth of a hundredth
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``COUNTS`` to the rows of ``docs``.
 
     A null or empty text counts as no words.  ``n_dup_lines`` counts lines equal to an
-    earlier line, blank lines aside.  ``n_repeat_words`` counts the words inside any
+    earlier line, blank lines aside, and ``n_lines`` all but blank ones.  ``n_repeat_words`` counts the words inside any
     five-word window that the text holds twice or more, the first one included.
     """
     source = F.coalesce(F.col(text), F.lit(""))
@@ -38,6 +43,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("_words").cast("bigint"),
         "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
+        "n_lines": F.size("_lines").cast("bigint"),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
     }).drop("_words", "_lines")
 
@@ -71,20 +77,24 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def _rates() -> dict[str, Column]:
     n = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return {"symbol_rate": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-            "dup_line_rate": F.col("n_dup_lines") / n,
+            "dup_line_rate": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
             "repeat_rate": F.col("n_repeat_words") / n,
             "word_length": F.col("word_chars") / n}
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def usual_ranges(counted: DataFrame, min_docs: int = 200, reach: float = 4.0) -> DataFrame:
     """``lang, source`` and ``<rate>_low``, ``<rate>_high`` for every group of documents.
 
-    The range reaches ``reach`` spreads beyond the quartiles of documents with ten words or
-    more.  Null languages and sources are groups of their own.
+    The range reaches ``reach`` spreads beyond the quartiles, or up to the top hundredth for rates
+    of repeats.  Documents that fail the fixed rules do not count.  Null languages and sources are groups of their own.
     """
-    sketches = (counted.where(F.col("n_words") >= 10).select("lang", "source", *[c.alias(n) for n, c in _rates().items()])
+    sketches = (counted.where(~_base_failed()).select("lang", "source", *[c.alias(n) for n, c in _rates().items()])
                 .groupBy("lang", "source")
-                .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in RATES]))
+                .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n, SKETCH_SIZE).alias(n) for n in RATES]))
 
     def merged(*keys: str) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n_above"), *[F.kll_merge_agg_double(n).alias(f"{n}_above") for n in RATES])
@@ -99,10 +109,13 @@ def usual_ranges(counted: DataFrame, min_docs: int = 200, reach: float = 4.0) ->
     ranged = borrow(sketches, by_lang, sketches["lang"].eqNullSafe(by_lang["_lang"]))
     ranged = borrow(ranged, merged(), None)  # the corpus-wide sketch is one row
     limits = []
-    for rate, least in RATES.items():
+    for rate, least in SPREADS.items():
         low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least))
         limits += [(low - reach * spread).alias(f"{rate}_low"), (high + reach * spread).alias(f"{rate}_high")]
+    for rate, least in TAILS.items():
+        high = F.greatest(F.kll_sketch_get_quantile_double(rate, F.lit(0.99)), F.lit(least))
+        limits += [F.lit(0.0).alias(f"{rate}_low"), high.alias(f"{rate}_high")]
     return ranged.select("lang", "source", *limits)
 
 
@@ -118,5 +131,4 @@ def judge(counted: DataFrame, min_docs: int = 200, reach: float = 4.0) -> DataFr
     usual = F.lit(True)
     for rate, value in _rates().items():
         usual = usual & F.coalesce(value.between(F.col(f"{rate}_low"), F.col(f"{rate}_high")), F.lit(True))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & usual).drop(*ranges.columns)
+    return joined.withColumn("base_failed", _base_failed()).withColumn("kept", ~_base_failed() & usual).drop(*ranges.columns)
