@@ -1,6 +1,6 @@
 """Find benchmark items in documents.
 
-A document is read in windows as long as the items.  Each window and item has a SimHash of its
+A document is read in windows as long as the items, or whole where it is shorter.  Each window and item has a SimHash of its
 words.  Items are indexed by four blocks of their fingerprint, with every block value within
 three bits: fingerprints within fifteen bits differ by three or fewer in some block, so the
 index returns all of them.  Candidates are then verified by the exact similarity of their
@@ -99,9 +99,11 @@ class Items:
                 low, high = max(0, int(near[0]) - longest), min(len(words), int(near[-1]) + k + longest)
                 votes = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(_signs(words[low:high]), axis=0, dtype=np.int32)])
                 for length in lengths:
-                    if length <= high - low:
-                        self._match(_prints(votes[length:] - votes[:-length]), low, length, k, runs, at_least, best)
-        return [(item, score, first, int(self.lengths[item])) for item, (score, first) in best.items()]
+                    # A text shorter than the item is one window, unless it is too short to be that similar.
+                    width = min(length, high - low)
+                    if width - k + 1 >= at_least * (length - k + 1):
+                        self._match(_prints(votes[width:] - votes[:-width]), low, length, k, runs, at_least, best)
+        return [(item, score, first, min(int(self.lengths[item]), len(words) - first)) for item, (score, first) in best.items()]
 
     def _match(self, prints, low, length, k, runs, at_least, best) -> None:
         for b, (block, filled) in enumerate(self.index[length]):
