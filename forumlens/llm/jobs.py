@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, url_rules
+from forumlens.llm import decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, token_files, url_rules
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import table_path
 
@@ -73,3 +75,14 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     return mixing.Mix(_read(spark, base, "documents")).taken()
+
+
+def write_token_ids(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the token ids of every document to files, and list what the files hold.
+
+    The tokenizer drops white space; it is ``word_bpe_49k.json`` in TOKENIZER_DIR unless given.
+    """
+    path = fresh_dir(spark, "token-ids")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(_read(spark, base, "documents"), path, tokenizer_file, end_id=1, by_word=True)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
