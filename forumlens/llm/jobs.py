@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, token_files, url_rules
+from forumlens.llm import decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, source_audit, token_files, url_rules
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import table_path
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+SOURCE_DIVERGENCE_SQL = resources.files("forumlens.llm").joinpath("source_divergence.sql").read_text(encoding="utf-8")
+
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
@@ -86,3 +89,8 @@ def write_token_ids(spark: SparkSession, base: str, tokenizer_file: str | None =
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write(_read(spark, base, "documents"), path, tokenizer_file, end_id=1, by_word=True)
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compare_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms typical of each."""
+    return source_audit.divergence(_read(spark, base, "documents"))
