@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, source_audit, token_files, url_rules
+from forumlens.llm import centroids, decontamination, html_text, language_model, line_dedup, mixing, passages, quality, secrets, simhash, source_audit, token_files, url_rules
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import table_path
 
@@ -94,3 +94,8 @@ def write_token_ids(spark: SparkSession, base: str, tokenizer_file: str | None =
 def compare_sources(spark: SparkSession, base: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the terms typical of each."""
     return source_audit.divergence(_read(spark, base, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, around 40 centroids."""
+    return centroids.cluster(_read(spark, base, "embeddings"))
