@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from forumlens.sources.sinks import fresh_dir, write_new
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and everything beyond ASCII
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII except letters
 ALL_TERMS = 2**31 - 1
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
@@ -32,7 +32,7 @@ GROUP = ["lang", "source"]
 
 def terms(text: str) -> Column:
     lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))
+    return F.filter(F.split(lowered, BETWEEN_TERMS), lambda term: term != "")
 
 
 def _share(count: str | Column, total: str, kept_terms: str) -> Column:
