@@ -106,7 +106,12 @@ def divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> Data
     both_ways = pairs.select("lang", F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")),
                                                        F.struct(F.col("b").alias("source"), F.col("a").alias("item")))).alias("_p"), "value")
     typical = shares.join(of_lang, ["lang", "_term"]).withColumn("_q", _share("_n_lang", "_total_lang", "_kept")).where("_p > _q")
-    parts = both_ways.select("lang", "_p.source", F.lit("pair").alias("part"), "_p.item", "value").unionByName(
-        typical.join(names, "_term").select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), _apart("_p", "_q").alias("value")))
-    order = Window.partitionBy(*GROUP, "part").orderBy(F.col("value").desc(), "item")
-    return parts.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    typical = typical.join(names, "_term").select(*GROUP, F.col("term").alias("item"), _apart("_p", "_q").alias("value"))
+
+    def ranked(rows: DataFrame, part: str) -> DataFrame:
+        order = Window.partitionBy(*GROUP).orderBy(F.col("value").desc(), "item")
+        return rows.withColumn("rank", F.row_number().over(order)).select(*GROUP, F.lit(part).alias("part"), "item", "value", "rank")
+
+    pair_rows = ranked(both_ways.select("lang", "_p.source", "_p.item", "value"), "pair")
+    # The limit on its own lets each task drop all but its first terms of a source before they are shuffled.
+    return pair_rows.unionByName(ranked(typical, "term").where(F.col("rank") <= top_terms))
