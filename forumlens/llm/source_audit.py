@@ -30,9 +30,17 @@ SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
 
 
-def terms(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lowered, BETWEEN_TERMS), lambda term: term != "")
+def qualified_terms(text: str, lang: str) -> Column:
+    """The terms of a text with A-Z lower-cased, each after its language and a space.
+
+    ``lower`` is the faster way, but changes letters beyond ASCII too.
+    """
+    def qualified(term: Column) -> Column:
+        lowered = F.when(F.length(term) == F.octet_length(term), F.lower(term)).otherwise(
+            F.translate(term, string.ascii_uppercase, string.ascii_lowercase))
+        return F.concat(lang, F.lit(" "), lowered)
+
+    return F.transform(F.array_remove(F.split(text, BETWEEN_TERMS), ""), qualified)
 
 
 def _share(count: str | Column, total: str, kept_terms: str) -> Column:
@@ -50,7 +58,7 @@ def _apart(p: Column | str, q: Column | str) -> Column:
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """``lang, source, _term, n`` of kept terms that a group holds, and ``_term, term``; both stored."""
     spark = docs.sparkSession
-    words = docs.select(*GROUP, F.transform(terms("text"), lambda t: F.concat("lang", F.lit(" "), t)).alias("_words"))
+    words = docs.select(*GROUP, qualified_terms("text", "lang").alias("_words"))
     model = CountVectorizer(inputCol="_words", outputCol="_vector", minDF=min_docs, vocabSize=ALL_TERMS).fit(words)
     vector = F.unwrap_udt("_vector")
     entries = model.transform(words).select(*GROUP, F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("_term", "_n"))
