@@ -99,3 +99,21 @@ def running_sums_before(df: DataFrame, key: str, order_col: str, sums: dict[str,
     summed = ranged.join(lower, [key, "_part"])
     return summed.select(*df.columns, *[
         (F.col(f"_b_{n}") + F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0))).alias(n) for n in sums])
+
+
+def latest_so_far(df: DataFrame, key: str, order: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` of the same ``key`` up to each row in ``order``.
+
+    Rows are range-partitioned by key and order, so a key with a large share of all rows spreads over
+    many ranges; each range takes over the last value its key has in the ranges below.
+    """
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = materialize(df.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()))
+    latest = F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.struct(*order)))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A key has at most one row per range here.
+    lower = (ranged.groupBy(key, "_part").agg(latest.alias("_latest"))
+             .select(key, "_part", F.last("_latest", ignorenulls=True).over(before).alias("_below")))
+    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.join(lower, [key, "_part"])
+            .withColumn(out_col, F.coalesce(F.last(value_col, ignorenulls=True).over(within), "_below")).drop("_part", "_below"))

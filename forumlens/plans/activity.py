@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import activity, consistency, reports, suggestions
+from forumlens.operators import activity, consistency, history, reports, search, suggestions
 from forumlens.sources.schema import TIME_TABLES, TIMES
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import Forum, read_batch, read_table, table_path
@@ -36,6 +36,18 @@ def suggest_existing_questions(spark: SparkSession, base: str) -> DataFrame:
                                                   read_batch(spark, base, "question_imports"))
 
 
+def search_questions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """What the forum already holds on the title of each question to be imported."""
+    f = Forum.load(spark, base)
+    return search.search_titles(f.questions, f.replies, read_batch(spark, base, "question_imports"), k)
+
+
+def question_text_when_liked(spark: SparkSession, base: str) -> DataFrame:
+    f = Forum.load(spark, base)
+    return history.question_text_when_liked(f.question_likes, _times(spark, base)["question_likes"], f.questions,
+                                            read_batch(spark, base, "question_saves"))
+
+
 def consistent_store_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the five consistent tables to one folder and return the rows left out, as written there."""
     out = out or fresh_dir(spark, "consistent")
