@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import activity, consistency, history, reports, search, suggestions
+from forumlens.operators import activity, bursts, consistency, history, journeys, reports, search, suggestions
 from forumlens.sources.schema import TIME_TABLES, TIMES
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import Forum, read_batch, read_table, table_path
@@ -36,6 +36,22 @@ def suggest_existing_questions(spark: SparkSession, base: str) -> DataFrame:
                                                   read_batch(spark, base, "question_imports"))
 
 
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.user_sessions(journeys.actions(Forum.load(spark, base), _times(spark, base)))
+
+
+def follow_like_reply_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.follow_like_reply_funnel(journeys.actions(Forum.load(spark, base), _times(spark, base)))
+
+
+def common_first_steps(spark: SparkSession, base: str, min_users: int = 20) -> DataFrame:
+    return journeys.common_first_steps(journeys.actions(Forum.load(spark, base), _times(spark, base)), min_users)
+
+
+def like_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return bursts.like_bursts(Forum.load(spark, base).question_likes, _times(spark, base)["question_likes"])
+
+
 def search_questions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """What the forum already holds on the title of each question to be imported."""
     f = Forum.load(spark, base)
