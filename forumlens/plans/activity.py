@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import activity, bursts, consistency, history, journeys, reports, search, suggestions
+from forumlens.operators import activity, bursts, consistency, history, journeys, merging, reports, search, suggestions
 from forumlens.sources.schema import TIME_TABLES, TIMES
 from forumlens.sources.sinks import fresh_dir, write_new
 from forumlens.sources.tables import Forum, read_batch, read_table, table_path
@@ -64,6 +64,15 @@ def question_text_when_liked(spark: SparkSession, base: str) -> DataFrame:
                                             read_batch(spark, base, "question_saves"))
 
 
+def merge_duplicate_questions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the four tables after the merge to one folder and return the report, as written there."""
+    out = out or fresh_dir(spark, "merged")
+    tables, report = merging.merge_duplicate_questions(Forum.load(spark, base))
+    for name, table in tables.items():
+        write_new(table, table_path(out, name))
+    return write_new(report, f"{out}/merged")
+
+
 def consistent_store_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the five consistent tables to one folder and return the rows left out, as written there."""
     out = out or fresh_dir(spark, "consistent")
