@@ -86,47 +86,53 @@ def _base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def usual_ranges(counted: DataFrame, min_docs: int = 200, reach: float = 4.0) -> DataFrame:
+def usual_ranges(counted: DataFrame, full_weight: int = 200, reach: float = 4.0) -> DataFrame:
     """``lang, source`` and ``<rate>_low``, ``<rate>_high`` for every group of documents.
 
     The range reaches ``reach`` spreads beyond the quartiles, or up to the top hundredth for rates
-    of repeats.  Documents that fail the fixed rules do not count.  Null languages and sources are groups of their own.
+    of repeats.  A group of n documents has weight n / (n + ``full_weight``) in its own quantiles; the rest comes
+    from its language, which leans on the whole corpus in the same way.  So limits change smoothly with
+    size.  Documents that fail the fixed rules do not count.  Null languages and sources are groups of their own.
     """
     sketches = (counted.where(~_base_failed()).select("lang", "source", *[c.alias(n) for n, c in _rates().items()])
                 .groupBy("lang", "source")
                 .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n, SKETCH_SIZE).alias(n) for n in RATES]))
+    wanted = [(rate, percent) for rates, percents in ((SPREADS, (25, 75)), (TAILS, (99,))) for rate in rates for percent in percents]
 
     def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n_above"), *[F.kll_merge_agg_double(n).alias(f"{n}_above") for n in RATES])
+        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in RATES])
 
-    def borrow(df: DataFrame, above: DataFrame, on: Column | None) -> DataFrame:
+    def quantiles(df: DataFrame, *keys: str) -> DataFrame:
+        return df.select(*keys, "n", *[F.kll_sketch_get_quantile_double(rate, F.lit(percent / 100)).alias(f"{rate}_{percent}") for rate, percent in wanted])
+
+    def leaning(df: DataFrame, above: DataFrame, keys: list[str], on: Column | None) -> DataFrame:
+        above = above.select([F.col(c).alias(f"_above_{c}") for c in above.columns])
         joined = df.join(above, on) if on is not None else df.join(F.broadcast(above))
-        few = F.col("n") < min_docs
-        return joined.select(df["lang"], df["source"], F.when(few, F.col("n_above")).otherwise(F.col("n")).alias("n"),
-                             *[F.when(few, F.col(f"{r}_above")).otherwise(df[r]).alias(r) for r in RATES])
+        weight = F.col("n") / (F.col("n") + full_weight)
+        return joined.select(*keys, "n", *[(weight * F.col(q) + (1 - weight) * F.col(f"_above_{q}")).alias(q)
+                                           for q in (f"{rate}_{percent}" for rate, percent in wanted)])
 
-    by_lang = merged("lang").withColumnRenamed("lang", "_lang")
-    ranged = borrow(sketches, by_lang, sketches["lang"].eqNullSafe(by_lang["_lang"]))
-    ranged = borrow(ranged, merged(), None)  # the corpus-wide sketch is one row
+    # The quantiles of the whole corpus are one row.
+    languages = leaning(quantiles(merged("lang"), "lang"), quantiles(merged()), ["lang"], None)
+    groups = leaning(quantiles(sketches, "lang", "source"), languages, ["lang", "source"], F.col("lang").eqNullSafe(F.col("_above_lang")))
     limits = []
     for rate, least in SPREADS.items():
-        low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
+        low, high = F.col(f"{rate}_25"), F.col(f"{rate}_75")
         spread = F.greatest(high - low, F.lit(least))
         limits += [(low - reach * spread).alias(f"{rate}_low"), (high + reach * spread).alias(f"{rate}_high")]
     for rate, least in TAILS.items():
-        high = F.greatest(F.kll_sketch_get_quantile_double(rate, F.lit(0.99)), F.lit(least))
-        limits += [F.lit(0.0).alias(f"{rate}_low"), high.alias(f"{rate}_high")]
-    return ranged.select("lang", "source", *limits)
+        limits += [F.lit(0.0).alias(f"{rate}_low"), F.greatest(f"{rate}_99", F.lit(least)).alias(f"{rate}_high")]
+    return groups.select("lang", "source", *limits)
 
 
-def judge(counted: DataFrame, min_docs: int = 200, reach: float = 4.0) -> DataFrame:
+def judge(counted: DataFrame, full_weight: int = 200, reach: float = 4.0) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents that carry ``COUNTS``, ``lang`` and ``source``.
 
     ``base_failed``: under ten words, or over a fifth of the words in repeated windows.
     ``kept``: not so, and every rate within the usual range of the document's group.
     ``counted`` is read twice, so pass a written table.
     """
-    ranges = usual_ranges(counted, min_docs, reach).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    ranges = usual_ranges(counted, full_weight, reach).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     joined = counted.join(ranges, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual = F.lit(True)
     for rate, value in _rates().items():
