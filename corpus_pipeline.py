@@ -26,8 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of repeated lines; documents left without a word by it go."""
-    cleaned = line_dedup.without_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(NOT_SPACE))
+    cleaned = line_dedup.without_repeated_lines(docs, count_as="_lines_removed")
+    left = cleaned.where((F.col("_lines_removed") == 0) | F.col("text").rlike(NOT_SPACE))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

@@ -121,6 +121,8 @@ def _item_slices(benchmark: DataFrame) -> Iterator[Items]:
     rows = benchmark.select("item_id", "text").where(F.col("text").rlike(r"(?U)\w")).toLocalIterator()
     held, size = [], 0
     for row in rows:
+        if not WORD.search(row["text"]):  # a few characters are words to Spark only
+            continue
         held.append((row["item_id"], row["text"]))
         size += 1 + row["text"].count(" ")
         if size >= SLICE_WORDS:

@@ -85,9 +85,10 @@ def later_copies(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     return copies.select("_row", F.explode("_lines").alias("_line")).groupBy("_row").agg(F.collect_set("_line").alias("_gone"))
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """``docs`` with later copies of repeated runs deleted from ``text``, and ``n_removed`` lines.
+def without_repeated_lines(docs: DataFrame, min_chars: int = 20, count_as: str = "n_removed") -> DataFrame:
+    """``docs`` with later copies of repeated runs deleted from ``text``, and how many lines went as ``count_as``.
 
+    A column of that name in ``docs`` gives way to the count; name it otherwise to keep both.
     A null text stays null; a text of later copies only becomes empty.  ``docs`` must be a
     stored table.
     """
@@ -97,5 +98,5 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     stay = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
     joined = rows.join(gone, "_row", "left").withColumn("text", text)
-    kept = [F.col("text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*kept, F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint").alias("n_removed"))
+    kept = [F.col("text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c != count_as]
+    return joined.select(*kept, F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint").alias(count_as))

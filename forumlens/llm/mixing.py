@@ -119,7 +119,10 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: ``slot``, and the columns of ``docs`` with each piece's text; order by ``slot`` to train."""
+        """The mix itself: ``slot``, and the columns of ``docs`` with each piece's text; order by ``slot`` to train.
+
+        A ``slot`` column in ``docs`` gives way to that of the mix.
+        """
         text = F.regexp_replace("text", "^" + SPACES, "")
         parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=" + NOT_SPACE + ")")
         piece = F.when((F.col("first_word") == 0) & (F.col("n_words") == F.size(parts)), F.col("text")).otherwise(

@@ -94,9 +94,10 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``_row, doc_id, fingerprint, component_id`` for every row of the stored table ``docs``.
+    """``_row, doc_id, fingerprint, component_id, _group`` for every row of the stored table ``docs``.
 
-    ``component_id`` is the smallest doc_id that links reach.  Texts without words, null
+    ``component_id`` is the smallest doc_id that links reach.  Where ids repeat, unlinked texts may share it;
+    ``_group`` tells them apart.  Texts without words, null
     texts among them, have fingerprint zero and link like any others; null ids are never
     smallest.
     """
@@ -106,13 +107,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
     placed = distinct.join(groups, "_print", "left").withColumn("_group", F.coalesce("component", "_print"))
     least = placed.groupBy("_group").agg(F.min("_least").alias("component_id"))
     ids = placed.select("_print", "_group").join(least, "_group")
-    return prints.join(ids, "_print").select("_row", "doc_id", F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(ids, "_print").select("_row", "doc_id", F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id", "_group")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the row with the smallest id stays."""
     groups = near_duplicate_groups(docs, shingle, distance)
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
-    kept = groups.groupBy(F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))).agg(F.min(order)["_row"].alias("_row"))
+    kept = groups.groupBy("_group").agg(F.min(order)["_row"].alias("_row"))
     packed = with_row_key(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")))
     return packed.join(kept.select("_row"), "_row", "left_semi").select("_doc.*")
