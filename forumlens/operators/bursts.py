@@ -12,10 +12,15 @@ HISTORY_DAYS = 28
 
 def _median(numbers: Column) -> Column:
     """The mean of the two middle values of an array of ``HISTORY_DAYS`` numbers."""
-    ordered = F.array_sort(numbers)
+    ordered = F.sort_array(numbers)
     return (ordered[HISTORY_DAYS // 2 - 1] + ordered[HISTORY_DAYS // 2]) / 2
 
 
+def _once(value: Column) -> Column:
+    """``value`` worked out once for each row; a plain column is worked out again wherever it is used."""
+    return F.explode(F.array(value))
+
+
 def like_bursts(likes: DataFrame, like_times: DataFrame, times_spread: int = 5) -> DataFrame:
     """``question_id, day, likes, usual_likes, spread`` of each UTC day with a burst of likes.
 
@@ -32,7 +37,7 @@ def like_bursts(likes: DataFrame, like_times: DataFrame, times_spread: int = 5)
     judged = (daily.select("*", before.alias("_before"), first_day.alias("_first_day"))
               .where((F.col("likes") > times_spread) & (F.col("_day") - F.col("_first_day") >= HISTORY_DAYS)))
     empty_days = F.array_repeat(F.lit(0).cast("bigint"), F.lit(HISTORY_DAYS) - F.size("_before"))
-    usual = judged.withColumn("_history", F.concat("_before", empty_days)).withColumn("usual_likes", _median(F.col("_history")))
-    spread = usual.withColumn("spread", _median(F.transform("_history", lambda n: F.abs(n - F.col("usual_likes")))))
+    usual = judged.withColumn("_history", F.concat("_before", empty_days)).select("*", _once(_median(F.col("_history"))).alias("usual_likes"))
+    spread = usual.select("*", _once(_median(F.transform("_history", lambda n: F.abs(n - F.col("usual_likes"))))).alias("spread"))
     return spread.where(F.col("likes") > F.col("usual_likes") + times_spread * F.greatest("spread", F.lit(1.0))).select(
         "question_id", F.date_from_unix_date("_day").alias("day"), "likes", "usual_likes", "spread")
