@@ -1,10 +1,11 @@
 """Find secrets in texts by fixed patterns and a character network.
 
 The patterns find assignments to names like ``password``, access keys and long hexadecimal
-strings.  Every other long run of key characters is a candidate: a small convolutional
-network reads it with the characters around it and adds those that look like secrets.  The
-network is trained on labelled findings, and its threshold is the highest that keeps the
-wanted recall on findings held back from training.
+strings.  Every long run of key characters is a candidate: a small convolutional network
+slides over the whole run and the characters on both sides, and the best place counts.  It
+adds the candidates that look like secrets and are not found by a pattern.  The network is
+trained on labelled findings, and its threshold is the highest that keeps the wanted recall
+on findings held back from training.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
-LEAD, WIDTH = 20, 64  # characters before a candidate, and in all
+AROUND, WIDTH = 20, 64  # characters read on each side of a candidate, and by the network at once
+STEP = WIDTH - 2 * AROUND  # any 40 characters in a row lie in one window
+INSIDE = bytes(c | 128 for c in range(256))
 SAMPLE = 3_000
 
 
@@ -44,17 +47,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The characters before a candidate, a mark, and the candidate with what follows."""
-    return text[max(0, start - LEAD):start].rjust(LEAD) + "\x00" + text[start:min(end, start + WIDTH)].ljust(WIDTH - LEAD - 1)[:WIDTH - LEAD - 1]
+def in_context(text: str, start: int, end: int) -> bytes:
+    """A candidate, its characters marked by the high bit, with those around it, padded to full windows."""
+    line = (text[max(0, start - AROUND):start].rjust(AROUND).encode("ascii", "replace")
+            + text[start:end].encode("ascii", "replace").translate(INSIDE) + text[end:end + AROUND].encode("ascii", "replace"))
+    return line.ljust(WIDTH + max(0, -(-(end - start + 2 * AROUND - WIDTH) // STEP)) * STEP)
 
 
-def _codes(windows: list[str]) -> np.ndarray:
-    """Printable characters by code, white space as one, all others as one; those of the candidate apart from those before it."""
-    raw = np.frombuffer("".join(windows).encode("latin-1", "replace"), np.uint8).reshape(-1, WIDTH).astype(np.int64)
-    raw = np.where(raw >= 127, 96, np.maximum(raw - 31, 0))
-    raw[:, LEAD:] += 97
-    return raw
+def _codes(windows: np.ndarray) -> np.ndarray:
+    """Printable characters by code, white space as one; those of the candidate apart from those around it."""
+    return np.maximum((windows & 127).astype(np.int64) - 31, 0) + 97 * (windows >> 7)
 
 
 class Network:
@@ -77,9 +79,9 @@ class Network:
         pooled = np.maximum(np.take_along_axis(active, top[:, None], 1)[:, 0], 0)
         return places, rows, top, pooled, pooled @ self.w[3] + self.w[4][0]
 
-    def fit(self, windows: list[str], labels: list[int], epochs: int = 12, rate: float = 0.01, min_recall: float = 0.97) -> "Network":
+    def fit(self, windows: list[bytes], labels: list[int], epochs: int = 12, rate: float = 0.01, min_recall: float = 0.97) -> "Network":
         """Train on four fifths; calibrate and set the threshold on the rest."""
-        codes, y = _codes(windows), np.array(labels, np.float32)
+        codes, y = _codes(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH)), np.array(labels, np.float32)
         order = np.random.default_rng(2).permutation(len(y))
         held, order = order[::5], np.setdiff1d(order, order[::5])
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.w]
@@ -105,46 +107,82 @@ class Network:
             self.shift -= 0.1 * float(error.mean())
         positive = np.sort(self.probability_of(z[true == 1]))
         if len(positive):
-            self.threshold = max(0.5, float(positive[int((1 - min_recall) * len(positive))]))
+            self.threshold = float(positive[int((1 - min_recall) * len(positive))])
         return self
 
     def probability_of(self, z: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale * z + self.shift, -30, 30)))
 
-    def probability(self, windows: list[str]) -> np.ndarray:
-        found = [self.probability_of(self._forward(_codes(windows[i:i + 512]))[-1]) for i in range(0, len(windows), 512)]
-        return np.concatenate(found) if found else np.zeros(0)
-
-
-def made_up_findings(windows: list[str], seed: int = 4) -> list[str]:
-    """Invented keys of common shapes in the places of the given candidates, half of them without a telling name before."""
+    def probability(self, lines: list[bytes]) -> np.ndarray:
+        """The highest probability of all windows of each candidate in its context."""
+        if not lines:
+            return np.zeros(0)
+        sizes = np.array([len(line) for line in lines])
+        counts = (sizes - WIDTH) // STEP + 1
+        firsts = np.cumsum(counts) - counts
+        starts = np.repeat(np.cumsum(sizes) - sizes - firsts * STEP, counts) + np.arange(counts.sum()) * STEP
+        symbols, places = np.frombuffer(b"".join(lines), np.uint8), np.arange(WIDTH)
+        found = [self.probability_of(self._forward(_codes(symbols[starts[i:i + 512, None] + places]))[-1]) for i in range(0, len(starts), 512)]
+        return np.maximum.reduceat(np.concatenate(found), firsts)
+
+
+def made_up_findings(windows: list[bytes], seed: int = 4) -> list[bytes]:
+    """Invented keys of common shapes in the places of the given candidates: alone, after a telling name, or at the end of a path."""
     rng, found = random.Random(seed), []
     shapes = [string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_", string.ascii_uppercase + string.digits]
     for w in windows:
-        key = "".join(rng.choices(rng.choice(shapes), k=rng.randint(18, 44)))
-        before = w[:LEAD]
-        if rng.random() < 0.5:
-            before = (before + rng.choice(NAMES) + rng.choice([": ", "=", ' = "', "='"]))[-LEAD:]
-        found.append(window(before + key + w[-8:], LEAD, LEAD + len(key)))
+        key = "".join(rng.choices(rng.choice(shapes), k=rng.randint(18, 40)))
+        before, path = bytes(c & 127 for c in w[:AROUND]).decode()[:-1] + " ", ""
+        place = rng.randrange(3)
+        if place == 1:
+            before += rng.choice(NAMES) + rng.choice([": ", ' = "', "='"])
+        if place == 2:
+            path = bytes(c & 127 for c in w if c > 127).decode()[:rng.randint(8, WIDTH)] + rng.choice("/=.")
+        line = in_context(before + path + key + " " + bytes(c & 127 for c in w[-8:]).decode(), len(before), len(before + path + key))
+        at = (AROUND + len(path)) // STEP * STEP  # the window that the key begins in
+        found.append(line[min(at, len(line) - WIDTH):][:WIDTH])
+    return found
+
+
+def made_up_plain(n: int = 500, seed: int = 5) -> list[bytes]:
+    """Invented long words, paths, file names and rules, which are no secrets."""
+    rng, found = random.Random(seed), []
+    for _ in range(n):
+        words = ["".join(rng.choice("bcdfglmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(12)]
+        run = rng.choice("/-._").join(words[:8])[:rng.randint(16, 44)] if rng.random() < 0.9 else rng.choice("-=._") * rng.randint(16, 44)
+        run = rng.choice([str.lower, str.lower, str.title, str.upper])(run)
+        before = " ".join(words[8:10]) + " "
+        found.append(in_context(f"{before}{run} {' '.join(words[10:])}", len(before), len(before) + len(run))[:WIDTH])
     return found
 
 
-def train(windows: list[tuple[str, int]]) -> Network | None:
-    """Fit the network to labelled windows and as many made-up findings as there are others."""
-    plain = [w for w, label in windows if not label]
-    if len(plain) < 20:
-        return None
+def train(windows: list[tuple[bytes, int]]) -> Network:
+    """Fit the network to labelled windows, made-up plain ones, and as many made-up findings as there are plain ones."""
+    plain = [w for w, label in windows if not label] + made_up_plain()
     true = [w for w, label in windows if label] + made_up_findings(plain)
     return Network().fit(plain + true, [0] * len(plain) + [1] * len(true))
 
 
+def _training_windows(scanned: DataFrame, sample: int) -> list[tuple[bytes, int]]:
+    """Up to ``sample`` distinct windows with a finding of the patterns, and as many without any."""
+    seen = scanned.select("base", F.explode("candidates").alias("c")).select(
+        "base", "c", F.explode(F.sequence(F.lit(0), F.length("c.line") - WIDTH, F.lit(STEP))).alias("at"))
+    first = F.col("c.start") - AROUND + F.col("at")
+    holds = F.exists("base", lambda s: F.least(s["end"], first + WIDTH) - F.greatest(s["start"], first) >= 12)
+    labelled = seen.select(F.substring("c.line", F.col("at") + 1, F.lit(WIDTH)).alias("window"),
+                           F.when(~F.col("c.known"), 0).when(holds, 1).alias("label")).where("label is not null").distinct()
+    return [(bytes(r["window"]), label) for label in (0, 1)
+            for r in labelled.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(sample).collect()]
+
+
 def find_secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_model`` for every row of ``docs``.
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_model, n_confirmed`` for every row of ``docs``.
 
     Spans are ``kind:start:end`` in code points, the end exclusive, in order of start, then kind;
     ``base_sha256`` digests those of the fixed patterns.  A null text counts as empty.  At most
-    ``sample`` candidates of either label, chosen by hash, train the network; it then judges
-    every candidate that no pattern covers.  With under 20 candidates there is no network.
+    ``sample`` distinct windows of either label, chosen by hash, train the network together with
+    made-up ones, so that it works for any number of documents.  It judges every candidate:
+    ``n_model`` counts those that it adds, ``n_confirmed`` those that a pattern had found.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -153,38 +191,39 @@ def find_secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 text = text or ""
                 spans = base_spans(text)
                 base.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
-                candidates.append([{"start": m.start(), "end": m.end(), "window": window(text, m.start(), m.end()),
+                candidates.append([{"start": m.start(), "end": m.end(), "line": in_context(text, m.start(), m.end()),
                                     "known": any(s < m.end() and m.start() < e for s, _, e in spans)} for m in CANDIDATE.finditer(text)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(base, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-                 pa.array(candidates, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("window", pa.string()), ("known", pa.bool_())])))],
+                 pa.array(candidates, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("line", pa.binary()), ("known", pa.bool_())])))],
                 ["doc_id", "base", "candidates"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scanned = write_new(docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, base array<struct<start:int,kind:int,end:int>>, candidates array<struct<start:int,end:int,window:string,known:boolean>>"),
+        scan, f"doc_id {kind}, base array<struct<start:int,kind:int,end:int>>, candidates array<struct<start:int,end:int,line:binary,known:boolean>>"),
         fresh_dir(docs.sparkSession, "secrets"))
-    seen = scanned.select(F.explode("candidates").alias("c")).select("c.window", F.col("c.known").cast("int").alias("known"))
-    chosen = [r for label in (0, 1) for r in seen.where(F.col("known") == label).orderBy(F.xxhash64("window"), "window").limit(sample).collect()]
-    network = train([(r["window"], r["known"]) for r in chosen])
+    network = train(_training_windows(scanned, sample))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, base = batch.column("candidates").to_pylist(), batch.column("base").to_pylist()
-            fresh = [(i, c) for i, row in enumerate(rows) for c in row if not c["known"]]
-            likely = network.probability([c["window"] for _, c in fresh]) >= network.threshold if network else np.zeros(len(fresh), bool)
+            every = [(i, c) for i, row in enumerate(rows) for c in row]
             added: list[list] = [[] for _ in rows]
-            for (i, c), yes in zip(fresh, likely):
-                if yes:
-                    added[i].append((c["start"], 3, c["end"]))
+            confirmed = [0] * len(rows)
+            for (i, c), chance in zip(every, network.probability([c["line"] for _, c in every])):
+                if chance >= network.threshold:
+                    if c["known"]:
+                        confirmed[i] += 1
+                    else:
+                        added[i].append((c["start"], 3, c["end"]))
             out = []
-            for spans, more in zip(base, added):
+            for spans, more, sure in zip(base, added, confirmed):
                 spans = [(s["start"], s["kind"], s["end"]) for s in spans]
                 text, whole = (",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in x) for x in (spans, sorted(spans + more)))
-                out.append([sum(k == n for _, k, _ in spans) for n in range(3)] + [hashlib.sha256(text.encode()).hexdigest(), whole, len(more)])
+                out.append([sum(k == n for _, k, _ in spans) for n in range(3)] + [hashlib.sha256(text.encode()).hexdigest(), whole, len(more), sure])
             columns = list(zip(*out))
-            kinds = [pa.int64()] * 3 + [pa.string(), pa.string(), pa.int64()]
+            kinds = [pa.int64()] * 3 + [pa.string(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, kinds)]],
-                                             ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_model"])
+                                             ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_model", "n_confirmed"])
 
-    return scanned.mapInArrow(judge, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_model bigint")
+    return scanned.mapInArrow(judge, f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_model bigint, n_confirmed bigint")
