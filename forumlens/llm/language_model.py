@@ -13,7 +13,6 @@ document.  No task holds the whole trie, however large it grows.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ from forumlens.sources.sinks import fresh_dir, write_new
 
 ORDER = 5
 BLOCK_BYTES = 24_000_000
+SORTED_AT_ONCE = 4_000_000
 # UTF-8 never uses these bytes: one stands before the start of a text, one for its end.
 BEFORE, END = 0xFE, 0xFF
 SYMBOLS = 256
@@ -37,19 +37,28 @@ def normal(text: str | None) -> bytes:
     return (text or "").encode().lower()
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words and one end, which no word equals."""
-    return [*text.split(), b""]
+def words_of(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and for each the place of its text."""
+    found = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    words, places = found.flatten(), pc.list_parent_indices(found)
+    full = pc.not_equal(words, "")
+    return words.filter(full).view(pa.binary()).dictionary_encode(), places.filter(full).to_numpy()
 
 
-def strings(text: bytes, order: int = ORDER) -> np.ndarray:
-    """For every symbol of a text, its end included, the number made of it and the ``order`` bytes before."""
-    symbols = np.frombuffer(bytes([BEFORE] * order) + text + bytes([END]), np.uint8)
-    n = len(text) + 1
-    found = np.zeros(n, np.int64)
-    for i in range(order + 1):
-        found = (found << 8) | symbols[i:i + n]
-    return found
+def strings(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """For every symbol, each text's end included, the number made of it and the ``order`` bytes before, and the place of its text."""
+    start = bytes([BEFORE] * order)
+    symbols = b"".join(part for t in texts for part in (start, t, bytes([END]))) + bytes(8)
+    # Eight bytes from every place on, read as one number.
+    numbers = np.ndarray(len(symbols) - 8 - order, ">u8", symbols, strides=(1,)).astype(np.uint64) >> np.uint64(8 * (7 - order))
+    sizes = [len(t) + 1 + order for t in texts]
+    inside = np.frombuffer(symbols, np.uint8)[order:-8] != BEFORE
+    return numbers[inside], np.repeat(np.arange(len(texts), dtype=np.uint64), sizes)[order:][inside]
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -89,42 +98,51 @@ def _packed(blocks: DataFrame) -> DataFrame:
 
 def _requests(blocks: DataFrame, order: int) -> DataFrame:
     """``_block, string, word, n``: what each block holds, and how often in training documents."""
-    def counted(texts: list[bytes], weight: int) -> tuple[np.ndarray, np.ndarray]:
-        found, n = np.unique(np.concatenate([strings(t, order) for t in texts]), return_counts=True)
-        return found, n * weight
+    def counted(marked: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct strings and their counts in training texts, which the lowest bit marks."""
+        every = np.concatenate(marked)
+        every.sort()
+        trained = (every & np.uint64(1)).astype(np.int64)
+        every >>= np.uint64(1)
+        at = _firsts(every)
+        return every[at], np.add.reduceat(trained, at)
 
     def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        found, where = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
-        return found, np.bincount(where, np.concatenate([c[1] for c in counts])).astype(np.int64)
+        found, n = (np.concatenate(c) for c in zip(*counts))
+        by = np.argsort(found, kind="stable")  # fast, as each part is sorted
+        found = found[by]
+        at = _firsts(found)
+        return found[at], np.add.reduceat(n[by], at)
 
-    def merged(block: int, counts: list[tuple[np.ndarray, np.ndarray]], known: Counter) -> pa.RecordBatch:
+    def merged(block: int, counts: list[tuple[np.ndarray, np.ndarray]], known: list[pa.Table]) -> pa.RecordBatch:
         found, n = summed(counts)
-        columns = [pa.array(np.full(len(found) + len(known), block)),
-                   pa.concat_arrays([pa.array(found), pa.nulls(len(known), pa.int64())]),
-                   pa.concat_arrays([pa.nulls(len(found), pa.binary()), pa.array(list(known), pa.binary())]),
-                   pa.concat_arrays([pa.array(n), pa.array(list(known.values()), pa.int64())])]
+        words = pa.concat_tables(known).group_by("word", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
+        columns = [pa.array(np.full(len(found) + len(words), block)),
+                   pa.concat_arrays([pa.array(found.astype(np.int64)), pa.nulls(len(words), pa.int64())]),
+                   pa.concat_arrays([pa.nulls(len(found), pa.binary()), *words.column("word").chunks]),
+                   pa.concat_arrays([pa.array(n), *words.column("n_sum").chunks])]
         return pa.RecordBatch.from_arrays(columns, ["_block", "string", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows of a block are neighbours, so one block at a time is open.
-        at, counts, known = None, [], Counter()
+        at, marked, counts, known = None, [], [], []
         for block, rows in _runs(batches):
             if at is not None and at != block:
-                yield merged(at, counts, known)
-                counts, known = [], Counter()
+                yield merged(at, counts + [counted(marked)] if marked else counts, known)
+                marked, counts, known = [], [], []
             at = block
             texts = [normal(t) for t in rows.column("text").to_pylist()]
-            trained = rows.column("_trained").to_pylist()
-            for weight in (1, 0):
-                own = [t for t, train in zip(texts, trained) if train == weight]
-                if own:
-                    counts.append(counted(own, weight))
-                    words = [w for t in own for w in tokens(t)]
-                    known.update(words if weight else dict.fromkeys(words, 0))
-            if len(counts) > 8:
-                counts = [summed(counts)]
+            trained = rows.column("_trained").to_numpy(zero_copy_only=False)
+            found, places = strings(texts, order)
+            marked.append(found << np.uint64(1) | trained.astype(np.uint64)[places.astype(np.int64)])
+            if sum(map(len, marked)) > SORTED_AT_ONCE:
+                counts.append(counted(marked))
+                marked = []
+            words, places = words_of(texts)
+            n = np.bincount(words.indices.to_numpy(), trained[places], len(words.dictionary)).astype(np.int64)
+            known.append(pa.table({"word": pa.concat_arrays([words.dictionary, pa.array([b""])]), "n": np.append(n, trained.sum())}))
         if at is not None:
-            yield merged(at, counts, known)
+            yield merged(at, counts + [counted(marked)] if marked else counts, known)
 
     return blocks.select("_block", "_trained", "text").mapInArrow(run, "_block bigint, string bigint, word binary, n bigint")
 
@@ -188,13 +206,25 @@ def score(docs: DataFrame, trained, order: int = ORDER, block_bytes: int = BLOCK
         found, costs = texts.column("string").to_numpy(), texts.column("value").to_numpy()
         by = np.argsort(found)
         found, costs = found[by], costs[by].astype(float)
+        end = known.get(b"", 1)
         rows = []
         for pack, size in zip(docs.column("texts"), docs.column("size").to_pylist()):
-            for text in pa.decompress(pack.as_buffer(), size, "zstd", asbytes=True).split(bytes([END]))[:-1]:
-                n = np.array([known.get(t, 1) for t in tokens(text)])
-                own = np.sort(strings(text, order))  # sorted strings are looked up several times faster
-                rows.append((len(n), np.count_nonzero(n), np.log10(n + 1).sum(), (1 / n[n > 0]).sum(), costs[np.searchsorted(found, own)].sum()))
-        return pa.table([pc.list_flatten(docs.column("ids")), pc.list_flatten(docs.column("trained")), *map(pa.array, np.array(rows, float).reshape(-1, 5).T)],
+            texts = pa.decompress(pack.as_buffer(), size, "zstd", asbytes=True).split(bytes([END]))[:-1]
+            own, places = strings(texts, order)
+            own = own << np.uint64(8) | places  # a pack has at most 256 texts
+            own.sort()
+            places = (own & np.uint64(255)).astype(np.int64)
+            own >>= np.uint64(8)
+            at = _firsts(own)
+            cost = np.repeat(costs[np.searchsorted(found, own[at].astype(np.int64))], np.diff(at, append=len(own)))
+            words, of = words_of(texts)
+            n = np.array([known.get(w, 1) for w in words.dictionary.to_pylist()], float)
+            with np.errstate(divide="ignore"):
+                parts = [np.ones(len(n)), n > 0, np.log10(n + 1), np.where(n > 0, 1 / n, 0)]
+            ends = [1, end > 0, math.log10(end + 1), 1 / end if end else 0]
+            which = words.indices.to_numpy()
+            rows.append(np.array([np.bincount(of, part[which], len(texts)) + e for part, e in zip(parts, ends)] + [np.bincount(places, cost, len(texts))]))
+        return pa.table([pc.list_flatten(docs.column("ids")), pc.list_flatten(docs.column("trained")), *map(pa.array, np.concatenate([np.zeros((5, 0)), *rows], axis=1))],
                         ["doc_id", "_trained", "n_tokens", "n_known", "_logs", "_kinds", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
