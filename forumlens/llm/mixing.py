@@ -40,7 +40,8 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     before = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left_over = F.sum("source_size").over(whole) - F.coalesce(F.sum("_cap").over(before), F.lit(0))
-    still_open = F.sum("_weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing))
+    # From running sums, as a sum to the end of the window is begun anew for every row.
+    still_open = F.sum("_weight").over(whole) - F.coalesce(F.sum("_weight").over(before), F.lit(0))
     levels = sources.withColumn("_level", left_over / still_open)
     enough = F.when(F.col("_cap") / F.col("_weight") >= F.col("_level"), F.struct(F.col("_cap") / F.col("_weight"), "_source_no", "_level"))
     level = F.min(enough).over(whole)["_level"]
