@@ -1,11 +1,12 @@
 """Mix sources to target weights by a low-discrepancy schedule of blocks of words.
 
-The documents of each source are shuffled into one stream of words, which starts over when it
-ends and stops at the source's target.  The stream is cut into equal blocks: of about the same
-length for all sources, but shorter where a source would fill only a few.  The blocks of a source
-stand at even distances in [0, 1), shifted by multiples of the golden ratio so that those of
-different sources do not meet, and fill the slots of the mix in this order.  So every stretch
-of the mix, not only the whole, is close to the weights.
+Slot i of the mix has the point frac(i * golden ratio) in [0, 1), and the cumulative weights of
+the sources divide [0, 1): the source whose part holds the point fills the slot.  So every
+stretch of the mix, not only the whole, is close to the weights.  A source too small for many
+slots of its own has a few of its own at even distances between them.  The documents of each
+source are shuffled into one stream of words, which starts over when it ends and stops at the
+source's target.  The stream is cut into as many equal blocks as the source has slots, and the
+block and slot of the same rank are joined.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions.ranking import global_rank
+from forumlens.functions.ranking import global_rank, latest_so_far, running_sums_before
 from forumlens.llm.text import NOT_SPACE, SPACES, with_row_key
-from forumlens.sources.sinks import fresh_dir, write_new
+from forumlens.sources.sinks import fresh_dir, materialize, write_new
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 CHUNK_ROWS = 4096
@@ -72,7 +73,7 @@ class Mix:
     ``sizes``: ``_row, doc_id, source, size`` and the source's ``source_size, target``.
     ``pieces``: ``slot, _row, first_word, n_words`` in the mix; a block may cut a document.
     A null or empty text has size 0 and no piece.  Every source with words gives as many as its
-    target, in ``least_slots`` slots or more where it has the words for them.  The order depends
+    target, in about ``least_slots`` slots or more where it has the words for them.  The order depends
     on ``seed`` and the stored rows only.
     """
 
@@ -84,34 +85,57 @@ class Mix:
         targets = write_new(source_targets(stored, weights, most_repeats), fresh_dir(spark, "mix-targets"))
         self.sizes = stored.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         rows, words = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-        longest = max(1, math.ceil(words / max(1, slots_per_source * targets.count())))
-        # Whole words to take from a source, and the words of each of its blocks.
+        slots = min(slots_per_source * targets.count(), words)
         wanted = F.greatest(F.round("target").cast("bigint"), F.lit(1))
-        lengths = {"_wanted": wanted, "_length": F.least(F.lit(longest), F.ceil(wanted / least_slots)).cast("bigint")}
+        schedule = materialize(self._schedule(targets.where("source_size > 0").withColumn("_wanted", wanted), slots, least_slots))
+        # The first blocks of a source have one word more where its words do not divide evenly.
+        plan = {"_short": F.expr("_wanted div _blocks"), "_longer": F.expr("_wanted % _blocks")}
+        blocks_of = schedule.groupBy("_source_no").agg(F.count(F.lit(1)).alias("_blocks"), F.first("_wanted").alias("_wanted")).withColumns(plan)
         bits = max(0, math.ceil(math.log2(max(1, rows) / CHUNK_ROWS)))
         shuffled = self.sizes.where("size > 0").withColumn("_order", F.xxhash64(F.lit(seed), "_row"))
         # The high bits of the shuffling hash cut each source into chunks of about CHUNK_ROWS rows or fewer.
         chunk = F.shiftright("_order", 64 - bits) if bits else F.lit(0)
-        streamed = _total_before(shuffled, chunk, "_order", F.col("size"), "_start").withColumns(lengths).where("_start < _wanted")
+        streamed = _total_before(shuffled, chunk, "_order", F.col("size"), "_start").join(blocks_of, "_source_no").where("_start < _wanted")
         repeats = F.sequence(F.lit(0).cast("bigint"), F.expr("(_wanted - 1 - _start) div source_size"))
         taken = (streamed.withColumn("_repeat", F.explode(repeats)).withColumn("_from", F.col("_start") + F.col("_repeat") * F.col("source_size"))
                  .withColumn("_to", F.least(F.col("_from") + F.col("size"), "_wanted")))
-        blocks = taken.withColumn("_block", F.explode(F.sequence(F.expr("_from div _length"), F.expr("(_to - 1) div _length"))))
-        first = F.greatest("_from", F.col("_block") * F.col("_length"))
-        last = F.least("_to", (F.col("_block") + 1) * F.col("_length"))
+
+        def block_of(word: str) -> Column:
+            return F.expr(f"if({word} < _longer * (_short + 1), ({word}) div (_short + 1), _longer + ({word} - _longer * (_short + 1)) div _short)")
+
+        def start_of(block: Column) -> Column:
+            return block * F.col("_short") + F.least(block, "_longer")
+
+        blocks = taken.withColumn("_block", F.explode(F.sequence(block_of("_from"), block_of("_to - 1"))))
+        first = F.greatest("_from", start_of(F.col("_block")))
+        last = F.least("_to", start_of(F.col("_block") + 1))
         cut = blocks.select("_source_no", "_block", "_row", (first - F.col("_from")).alias("first_word"), (last - first).alias("n_words"))
-        schedule = self._schedule(targets.where("source_size > 0").withColumns(lengths))
-        self.pieces = cut.join(schedule, ["_source_no", "_block"]).drop("_source_no", "_block")
+        self.pieces = cut.join(schedule.drop("_wanted"), ["_source_no", "_block"]).drop("_source_no", "_block")
 
     @staticmethod
-    def _schedule(sources: DataFrame) -> DataFrame:
-        """``slot, _source_no, _block``: which block fills each slot."""
-        count, shift = F.expr("(_wanted + _length - 1) div _length"), (F.col("_source_no") + 1) * F.lit(GOLDEN)
-        blocks = sources.select("_source_no", count.alias("_count"), (shift - F.floor(shift)).alias("_shift"),
-                                F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("_block"))
-        placed = blocks.select("_source_no", "_block", ((F.col("_block") + F.col("_shift")) / F.col("_count")).alias("_place"))
-        ranked = global_rank(placed, [F.col(c) for c in ("_place", "_source_no", "_block")], "_rank")
-        return ranked.select((F.col("_rank") - 1).alias("slot"), "_source_no", "_block")
+    def _schedule(sources: DataFrame, slots: int, least_slots: int) -> DataFrame:
+        """``slot, _source_no, _block, _wanted``: which block fills each slot, and the words wanted of its source."""
+        total = sources.agg(F.sum("target")).first()[0] or 1
+        is_small = F.col("target") * slots / total < least_slots
+        large = sources.where(~is_small)
+        share = (large.agg(F.sum("target")).first()[0] or 0) / total
+        n_points = round(slots * share)
+        before = Window.orderBy("_source_no").rowsBetween(Window.unboundedPreceding, -1)  # one row for each source
+        starts = large.select((F.coalesce(F.sum("target").over(before), F.lit(0)) / (share * total or 1)).alias("_at"), F.lit(-1).cast("bigint").alias("_i"),
+                              F.struct("_source_no", "_wanted").alias("_start"))
+        golden = (F.col("id") + 1) * F.lit(GOLDEN)
+        points = sources.sparkSession.range(n_points).select((golden - F.floor(golden)).alias("_at"), F.col("id").alias("_i"), F.lit(None).alias("_start"))
+        mapped = latest_so_far(points.unionByName(starts).withColumn("_all", F.lit(0)), "_all", ["_at", "_i"], "_start", "_in").where("_i >= 0")
+        ranked = running_sums_before(mapped.select("_in.*", "_i"), "_source_no", "_i", {"_block": F.lit(1).cast("bigint")})
+        # A block has a word at least.
+        ranked = ranked.where("_block < _wanted").select("_source_no", "_wanted", "_block", ((F.col("_i") + 0.5) / max(1, n_points)).alias("_place"))
+
+        shift, count = (F.col("_source_no") + 1) * F.lit(GOLDEN), F.least("_wanted", F.lit(least_slots))
+        small = sources.where(is_small).select("_source_no", "_wanted", count.alias("_count"), (shift - F.floor(shift)).alias("_shift"),
+                                               F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("_block"))
+        small = small.select("_source_no", "_wanted", "_block", ((F.col("_block") + F.col("_shift")) / F.col("_count")).alias("_place"))
+        placed = global_rank(ranked.unionByName(small), [F.col(c) for c in ("_place", "_source_no", "_block")], "_rank")
+        return placed.select((F.col("_rank") - 1).alias("slot"), "_source_no", "_block", "_wanted")
 
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken``: words that the mix takes of every document, repeats counted."""
