@@ -28,6 +28,8 @@ SEED_WORDS, LONGEST_GAP = 8, 32
 GAP_COST = 0.1
 BLOCK_WORDS = BUCKET_WORDS = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Bits of a hash inside its range: of about a million seeds in a range, one in 260,000 meets another by chance.
+OWN_BITS = 38
 
 
 class Match(NamedTuple):
@@ -47,7 +49,7 @@ class Block(NamedTuple):
     codes: np.ndarray
 
     def seeds(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash of ``32 + bits`` bits, text number and place in the text of every seed."""
+        """Hash of ``OWN_BITS + bits`` bits, text number and place in the text of every seed."""
         n = len(self.codes) - SEED_WORDS + 1
         hashes, whole = np.zeros(n, np.uint64), np.ones(n, bool)
         for i in range(SEED_WORDS):
@@ -57,7 +59,7 @@ class Block(NamedTuple):
                 whole[self.ends[:-1] - i] = False
         at = np.flatnonzero(whole)
         text = np.searchsorted(self.ends, at, "right")
-        return hashes[at] >> np.uint64(32 - bits), text, at - np.append(0, self.ends)[text]
+        return hashes[at] >> np.uint64(64 - OWN_BITS - bits), text, at - np.append(0, self.ends)[text]
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -84,13 +86,13 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield Block(np.array(rows), np.cumsum([len(c) for c in codes]), np.concatenate(codes))
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers by byte place, so that high bytes, mostly zero, compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Unsigned numbers by byte place, so that high bytes, mostly zero, compress well."""
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def unpacked(data: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _asked(docs: DataFrame, bits: int) -> DataFrame:
@@ -100,8 +102,8 @@ def _asked(docs: DataFrame, bits: int) -> DataFrame:
             hashes, text, place = block.seeds(bits)
             hashes, first = np.unique(hashes, return_index=True)
             offsets, places = (block.rows - block.rows[0])[text[first]], place[first]
-            cuts = np.searchsorted(hashes, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
-            out = [(b, packed(np.diff(hashes[i:j] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))), packed(offsets[i:j]), packed(places[i:j]))
+            cuts = np.searchsorted(hashes, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(OWN_BITS))
+            out = [(b, packed(np.diff(hashes[i:j] & np.uint64((1 << OWN_BITS) - 1), prepend=np.uint64(0)), "<u8"), packed(offsets[i:j]), packed(places[i:j]))
                    for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
             bucket, *columns = zip(*out)
             yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array([int(block.rows[0])] * len(out), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
@@ -113,7 +115,7 @@ def _asked(docs: DataFrame, bits: int) -> DataFrame:
 def _answer(asked: pa.Table) -> pa.Table:
     """For one range of hashes, which seeds of each block an earlier block holds, and where first."""
     asked = asked.sort_by("block")
-    hashes = [np.cumsum(unpacked(h), dtype=np.uint32) for h in asked["hashes"].to_pylist()]
+    hashes = [np.cumsum(unpacked(h, "<u8"), dtype=np.uint64) for h in asked["hashes"].to_pylist()]
     ends = np.cumsum([len(h) for h in hashes])
     rows = np.repeat(asked["block"].to_numpy(), [len(h) for h in hashes]) + np.concatenate([unpacked(t) for t in asked["texts"].to_pylist()])
     places = np.concatenate([unpacked(p) for p in asked["places"].to_pylist()])
@@ -136,7 +138,7 @@ def matches(block: Block, answers: list[dict], bits: int) -> Iterator[tuple[int,
     hashes, first, each = np.unique(hashes, return_index=True, return_inverse=True)
     sources, places = block.rows[text[first]], place[first]
     for a in answers:
-        i, j = np.searchsorted(hashes, np.array([a["bucket"], a["bucket"] + 1], np.uint64) << np.uint64(32))
+        i, j = np.searchsorted(hashes, np.array([a["bucket"], a["bucket"] + 1], np.uint64) << np.uint64(OWN_BITS))
         at = i + np.flatnonzero(np.unpackbits(np.frombuffer(a["known"], np.uint8), count=j - i))
         sources[at], places[at] = np.frombuffer(a["sources"], np.int64), unpacked(a["places"])
     sources, places = sources[each], places[each]
