@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.pairs import pairs_within_groups
 from forumlens.functions.rows import once_by_id
-from forumlens.sources.sinks import materialize
+from forumlens.sources.sinks import fresh_dir, materialize, write_new
 
 # 40 bands of 3 hashes: a pair with Jaccard 0.5 meets in some band with
 # probability 1 - (1 - 0.5**3)**40, about 0.995; at 0.2 about 0.27.
@@ -78,22 +78,25 @@ def similar_users_by_likes(likes: DataFrame, threshold: float = 0.5, min_likes:
 def co_liked_question_pairs(likes: DataFrame, min_common: int = 5) -> DataFrame:
     """Question pairs (a < b) with at least ``min_common`` common likers, counted exactly.
 
-    Every question sets its ``min_common - 1`` heaviest likers aside.  Of a qualifying pair's
-    common likers the lightest is set aside by neither question, so the pairs within each user's
-    other likes hold every result, and a user who likes very much is rarely paired at all.
-    The likers set aside are then looked up for each pair found.
+    Every question sets its few heaviest likers aside, ``min_common // 2`` of them.  Of a qualifying
+    pair's common likers the others, the lighter half, are set aside by neither question.  So pairs that
+    meet less often within the users' other likes are dropped at once, which is nearly all chance
+    meetings, and a user who likes very much is rarely paired at all.  The likers set aside are then
+    looked up for each pair left.
     """
-    sets = materialize(liked_sets(likes))
+    put_aside = min_common // 2
+    spark = likes.sparkSession
+    sets = write_new(liked_sets(likes), fresh_dir(spark, "liked-sets"))
     popular = sets.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
     sets = sets.join(popular.select("question_id"), "question_id", "left_semi")
     weights = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("_likes"))
     heaviest_first = Window.partitionBy("question_id").orderBy(F.col("_likes").desc(), F.col("user_id").desc())
-    weighed = materialize(sets.join(weights, "user_id"))
-    aside = materialize(weighed.withColumn("_r", F.row_number().over(heaviest_first)).where(F.col("_r") < min_common)
-                        .select("user_id", "question_id"))
-    light = materialize(weighed.select("user_id", "question_id").join(aside, ["user_id", "question_id"], "left_anti"))
-    found = materialize(pairs_within_groups(light, ["user_id"], "question_id", a="question_a", b="question_b")
-                        .groupBy("question_a", "question_b").agg(F.count(F.lit(1)).alias("_light")))
+    aside = write_new(sets.join(weights, "user_id").withColumn("_r", F.row_number().over(heaviest_first))
+                      .where(F.col("_r") <= put_aside).select("user_id", "question_id"), fresh_dir(spark, "heavy-likes"))
+    light = write_new(sets.join(aside, ["user_id", "question_id"], "left_anti"), fresh_dir(spark, "light-likes"))
+    met = pairs_within_groups(light, ["user_id"], "question_id", a="question_a", b="question_b")
+    found = write_new(met.groupBy("question_a", "question_b").agg(F.count(F.lit(1)).alias("_light"))
+                      .where(F.col("_light") >= min_common - put_aside), fresh_dir(spark, "light-pairs"))
 
     heavy = aside.groupBy("question_id").agg(F.collect_list("user_id").alias("_h"))
     pairs = found

@@ -66,6 +66,20 @@ def test_co_liked_pairs_are_exact_including_the_hot_question(spark, clustered_li
     assert got == truth and any(7 in p for p in got)
 
 
+def test_chance_meetings_are_not_looked_up(spark, monkeypatch):
+    """Only pairs that share several light likers are stored, not every pair that two users made by chance."""
+    rng = random.Random(9)
+    pairs = [(u, q) for u in range(300) for q in rng.sample(range(2000), 20)] + [(u, q) for u in range(6) for q in (3000, 3001)]
+    stored = {}
+
+    def kept(df, path, write=similarity.write_new):
+        stored[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = found = write(df, path)
+        return found
+    monkeypatch.setattr(similarity, "write_new", kept)
+    got = [tuple(r) for r in similarity.co_liked_question_pairs(likes_frame(spark, pairs)).collect()]
+    assert (3000, 3001, 6) in got and stored["light-pairs"].count() < 100
+
+
 def test_sketched_distinct_likers_on_a_large_question(spark):
     rng = random.Random(3)
     pairs = [(u, 7) for u in range(30000)] + [(rng.randrange(30000), 7) for _ in range(5000)]
