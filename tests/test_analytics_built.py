@@ -160,6 +160,22 @@ def test_recommendations_skip_liked_questions(spark):
     assert len(heavy) == 5 and heavy <= set(range(33, 40))
 
 
+def test_best_unliked_questions_match_a_plain_search_in_any_blocks(spark):
+    rng = np.random.default_rng(6)
+    people, things = (rng.normal(size=(n, 4)).astype("float32") for n in (23, 700))
+    liked = {(u, int(q)) for u in range(1, 24) for q in rng.choice(700, 5 if u > 1 else 697, replace=False) + 1}
+    factors = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m, 1)], "id int, features array<float>") for m in (people, things)]
+    likes = spark.createDataFrame(sorted(liked), "user_id bigint, question_id bigint")
+    found = defaultdict(list)
+    for r in learning.best_unliked(*factors, likes, 3, users_per_block=10, items_per_block=300).collect():
+        found[r["user_id"]].append((-r["score"], r["question_id"]))
+    scores = people @ things.T
+    for u in range(1, 24):
+        want = sorted((-scores[u - 1, q - 1], q) for q in range(1, 701) if (u, q) not in liked)[:3]
+        # At most three for each of the three blocks of questions leave their task.
+        assert [q for _, q in sorted(found[u])[:3]] == [q for _, q in want] and len(found[u]) <= 9
+
+
 def test_like_prediction_beats_the_mean_on_held_out_questions(spark):
     rng = random.Random(8)
     users = spark.createDataFrame([(u, f"u{u}", "x") for u in range(50)], USERS)
