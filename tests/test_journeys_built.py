@@ -57,6 +57,18 @@ def test_search_ignores_case_and_prefers_questions(spark):
     assert found == [(1, 1, "question", 1), (1, 2, "reply", 9), (4, 1, "question", 1), (4, 2, "reply", 9)]
 
 
+def test_each_block_returns_only_its_best_documents(spark):
+    f = forum(spark, {"replies": [(i, "meow " * (1 + i % 7) + "purr " * (i % 3), 1, None, 2) for i in range(100, 400)]})
+    wanted = spark.createDataFrame([("meow",), ("purr",)], "word string")
+    index = search.Index(search.documents(f.questions, f.replies), wanted)
+    asked = spark.createDataFrame([(["meow", "purr"],)], "asked array<string>")
+    order = lambda rows: [(r.kind, r.id) for r in sorted(rows, key=lambda r: (-round(r.score, 6), r.kind, r.id))]
+    whole = order(index.best_of_blocks(asked, 1000).collect())
+    parts = index.best_of_blocks(asked, 5, docs_per_block=60).collect()
+    assert len(whole) >= 300 and 25 <= len(parts) <= 30 and order(parts)[:5] == whole[:5]
+    assert [(r.kind, r.id) for r in index.best(asked, 5).orderBy("rank").collect()] == whole[:5]
+
+
 def test_merging_again_changes_nothing(spark):
     f = forum(spark, {"questions": [(4, "Why?", "x", 1), (5, "Where?", "y", 1), (5, "Why?", "z", 1), (6, "why?", "z", 1), (7, None, "z", 1), (8, None, "z", 1)],
                       "question_likes": [(9, 1, 4), (9, 1, 4)]})
