@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once, once_by_id, once_keys, repeated_keys
+from forumlens.functions.rows import dealt, once, once_by_id, once_keys, repeated_keys
 from forumlens.functions.text import folded
 from forumlens.sources.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED, SAVE_REQUIRED, SAVE_TARGETS
 
@@ -56,7 +56,7 @@ def guard_write(table_name: str, df: DataFrame) -> DataFrame:
 
 
 def _parent_ids(tables: dict, parent: str) -> DataFrame:
-    return tables[parent].select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
+    return dealt(tables[parent].select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()), "_pid").distinct()
 
 
 def check_foreign_keys(tables) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forumlens.functions.rows import once_wide
+from forumlens.operators import integrity
 
 ROW = st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.sampled_from(["a", "b", None]), st.integers(0, 2))
 
@@ -16,3 +17,8 @@ def test_once_wide_equals_distinct(spark, rows):
     df = spark.createDataFrame(rows, "id bigint, body string, n bigint")
     got = Counter(tuple(r) for r in once_wide(df).collect())
     assert got == Counter(set(rows))
+
+
+def test_referenced_ids_are_worked_out_in_all_shuffle_partitions(spark):
+    found = integrity._parent_ids({"users": spark.range(5000)}, "users")
+    assert found.count() == 5000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
