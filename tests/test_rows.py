@@ -5,7 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forumlens.functions.rows import once_wide
+from forumlens.functions.rows import once_by_id, once_wide
 from forumlens.operators import integrity
 
 ROW = st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.sampled_from(["a", "b", None]), st.integers(0, 2))
@@ -19,6 +19,12 @@ def test_once_wide_equals_distinct(spark, rows):
     assert got == Counter(set(rows))
 
 
+def test_one_row_per_id_is_worked_out_in_all_shuffle_partitions(spark):
+    ids = spark.range(5000).selectExpr("id % 4000 AS id", "id % 4000 AS user_id")
+    found = once_by_id(ids)
+    assert found.count() == 4000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_referenced_ids_are_worked_out_in_all_shuffle_partitions(spark):
     found = integrity._parent_ids({"users": spark.range(5000)}, "users")
     assert found.count() == 5000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
