@@ -28,3 +28,8 @@ def test_one_row_per_id_is_worked_out_in_all_shuffle_partitions(spark):
 def test_referenced_ids_are_worked_out_in_all_shuffle_partitions(spark):
     found = integrity._parent_ids({"users": spark.range(5000)}, "users")
     assert found.count() == 5000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_distinct_wide_rows_are_worked_out_in_all_shuffle_partitions(spark):
+    found = once_wide(spark.range(5000).selectExpr("id % 4000 AS id", "'text' AS body"))
+    assert found.count() == 4000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
