@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.rows import once_by_id, question_authors
+from forumlens.functions.rows import dealt, once_by_id, question_authors
 from forumlens.sources.sinks import materialize
 
 
@@ -76,51 +76,44 @@ def like_influence_edges(likes: DataFrame, questions: DataFrame) -> DataFrame:
             .groupBy(F.col("user_id").alias("src"), "dst").agg(F.sum("_n").cast("double").alias("weight")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000,
-             check_every: int = 10, per_checkpoint: int = 2) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
     """Stationary PageRank of a weighted directed graph ``(src, dst, weight)``: ``(node, score)``.
 
-    Nodes without outgoing edges spread their score uniformly, as does the
-    teleport.  With both uniform, the PageRank vector is the normalised
-    solution of ``x = damping * P^T x + (1 - damping) / N`` where P leaves
-    dangling rows empty, so each round is one join and one aggregation with no
-    global sum; the vector is normalised once at the end.  The state is
-    checkpointed every ``per_checkpoint`` rounds, and every ``check_every``
-    rounds the L1 change is compared with ``tol``.
+    Nodes without outgoing edges spread their score uniformly, as does the teleport.  The scores sum to
+    1 in every round, so an error shrinks by ``damping`` at least, and by far more where the graph mixes
+    well.  The state is checkpointed every round, until its L1 change is below ``tol``.
     """
     spark = edges.sparkSession
     edges = materialize(edges)
-    nodes = materialize(edges.select(F.col("src").alias("node"))
-                        .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    n = nodes.count()
+    ends = edges.select(F.col("src").alias("node"), F.lit(False).alias("sink")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(True).alias("sink")))
+    nodes = materialize(ends.groupBy("node").agg(F.bool_and("sink").alias("sink")))
+    n, sinks = nodes.agg(F.count(F.lit(1)), F.count_if("sink")).first()
     if n == 0:
         return spark.createDataFrame([], "node bigint, score double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    share = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    teleport = (1.0 - damping) / n
-
-    def step(x: DataFrame) -> DataFrame:
-        flow = share.join(x.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("inflow"))
+    share = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    # Every round reads the shares by source.
+    share = materialize(dealt(share, "src").sortWithinPartitions("src"))
+
+    def step(x: DataFrame, spread: float) -> DataFrame:
+        """The next scores beside the ``old`` ones; nodes without outgoing edges hold ``spread`` in all."""
+        flow = share.join(x.select(F.col("node").alias("src"), "score"), "src").select(
+            F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("inflow"))
         # Every node takes part, with zero inflow when nothing links to it.
-        every = flow.unionByName(nodes.select("node", F.lit(0.0).alias("inflow")))
-        return every.groupBy("node").agg(
-            (F.lit(teleport) + F.lit(damping) * F.sum("inflow")).alias("x"))
-
-    x = materialize(nodes.withColumn("x", F.lit(1.0 / n)))
-    for round_no in range(1, max_rounds + 1):
-        before, x = x, step(x)
-        if round_no % per_checkpoint == 0 or round_no % check_every == 0:
-            x = materialize(x)
-        if round_no % check_every == 0:
-            delta = x.join(before.withColumnRenamed("x", "old"), "node").agg(
-                F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
-                break
-    else:
-        raise RuntimeError(f"PageRank still changes by more than {tol} after {max_rounds} rounds")
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+        every = flow.unionByName(x.select("node", "sink", F.col("score").alias("old"), F.lit(0.0).alias("inflow")), allowMissingColumns=True)
+        base = (1.0 - damping + damping * spread) / n
+        return every.groupBy("node").agg(F.max("sink").alias("sink"), F.max("old").alias("old"),
+                                         (F.lit(base) + F.lit(damping) * F.sum("inflow")).alias("score"))
+
+    x, spread = nodes.withColumn("score", F.lit(1.0 / n)), sinks / n
+    for _ in range(max_rounds):
+        x = materialize(step(x, spread))
+        total, spread, delta = x.agg(F.sum("score"), F.coalesce(F.sum(F.when(F.col("sink"), F.col("score"))), F.lit(0.0)),
+                                     F.sum(F.abs(F.col("score") - F.col("old")))).first()
+        if delta < tol:
+            return x.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    raise RuntimeError(f"PageRank still changes by more than {tol} after {max_rounds} rounds")
 
 
 def author_influence_rank(likes: DataFrame, questions: DataFrame) -> DataFrame:

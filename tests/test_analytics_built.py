@@ -90,6 +90,13 @@ def test_sketched_distinct_likers_on_a_large_question(spark):
     assert got[8] == 40
 
 
+def test_pagerank_of_a_well_mixed_graph_takes_few_rounds(spark):
+    rng = random.Random(4)
+    rows = [(a, rng.randrange(200), 1.0) for a in range(150) for _ in range(20)]
+    found = graph.pagerank(spark.createDataFrame(rows, "src bigint, dst bigint, weight double"), max_rounds=30).collect()
+    assert sum(r["score"] for r in found) == pytest.approx(1)
+
+
 def test_pagerank_matches_power_iteration(spark):
     rng = random.Random(9)
     edges = {(rng.randrange(60), rng.randrange(60)) for _ in range(300)}
