@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.ranking import latest_so_far
+from forumlens.functions.rows import dealt
 from forumlens.operators.activity import timed
 from forumlens.sources.sinks import materialize
 
@@ -34,11 +35,11 @@ def user_sessions(done: DataFrame) -> DataFrame:
     """
     slot = F.floor(F.unix_seconds("created_at") / IDLE_SECONDS)
     counts = {name: F.count_if(F.col("kind") == kind) for name, kind in (("likes", "like"), ("follows", "follow"), ("replies", "reply"))}
-    slots = done.groupBy("user_id", slot.alias("_slot")).agg(
+    slots = dealt(done.withColumn("_slot", slot), "user_id", "_slot").groupBy("user_id", "_slot").agg(
         F.min("created_at").alias("_first"), F.max("created_at").alias("_last"), *[n.alias(c) for c, n in counts.items()])
     order = Window.partitionBy("user_id").orderBy("_slot")
     idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
-    starts = slots.withColumn("_new", F.coalesce((idle >= IDLE_SECONDS * 1_000_000).cast("int"), F.lit(1)))
+    starts = dealt(slots, "user_id").withColumn("_new", F.coalesce((idle >= IDLE_SECONDS * 1_000_000).cast("int"), F.lit(1)))
     return (starts.withColumn("_visit", F.sum("_new").over(order)).groupBy("user_id", "_visit")
             .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), *[F.sum(c).alias(c) for c in counts]).drop("_visit"))
 

@@ -20,6 +20,12 @@ def test_a_visit_ends_after_thirty_idle_minutes(spark):
     assert found == [(2, 0, 0), (3, 0, 0)]
 
 
+def test_visits_are_worked_out_in_all_shuffle_partitions(spark):
+    done = spark.range(3000).selectExpr("id % 900 AS user_id", "'like' AS kind", "id", "id AS question_id", "timestamp_seconds(id * 3600) AS created_at")
+    found = journeys.user_sessions(done)
+    assert found.count() == 3000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_funnel_needs_strict_order_and_one_week(spark):
     week = 7 * 24 * 60
     rows = [(1, "follow", 1, 1, minutes(0)), (1, "like", 1, 2, minutes(1)), (1, "reply", 1, 3, minutes(week)),       # all three
