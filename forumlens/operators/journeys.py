@@ -54,7 +54,7 @@ def follow_like_reply_funnel(done: DataFrame) -> DataFrame:
     moments = done.select("user_id", F.col("created_at").alias("_at"), "kind", F.when(F.col("kind") == "follow", F.col("created_at")).alias("_follow"),
                           F.expr("CASE kind WHEN 'reply' THEN 0 WHEN 'like' THEN 1 ELSE 2 END").alias("_place"))
     order = ["_at", "_place"]
-    started = latest_so_far(moments.distinct(), "user_id", order, "_follow", "_start").withColumn(
+    started = latest_so_far(dealt(moments, "user_id", "_at").distinct(), "user_id", order, "_follow", "_start").withColumn(
         "_liked", F.when(F.col("kind") == "like", F.col("_start")))
     liked = latest_so_far(started, "user_id", order, "_liked", "_like_start")
     in_time = {2: (F.col("kind") == "like") & (F.col("_at") <= F.col("_start") + F.expr("INTERVAL 168 HOURS")),
