@@ -35,7 +35,7 @@ def constraint_findings(table_name: str, df: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
     nulls = (df.select("id", broken.alias("_cols")).where(F.size("_cols") > 0)
              .select("id", F.explode("_cols").alias("column_name"), F.lit("null").alias("violation")))
-    repeated = (df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (dealt(df.select("id").where(F.col("id").isNotNull()), "id").groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1)
                 .select("id", F.lit("id").alias("column_name"), F.lit("repeated_id").alias("violation")))
     return (nulls.unionByName(repeated).distinct()

@@ -33,3 +33,10 @@ def test_referenced_ids_are_worked_out_in_all_shuffle_partitions(spark):
 def test_distinct_wide_rows_are_worked_out_in_all_shuffle_partitions(spark):
     found = once_wide(spark.range(5000).selectExpr("id % 4000 AS id", "'text' AS body"))
     assert found.count() == 4000 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeated_ids_are_counted_in_all_shuffle_partitions(spark):
+    users = spark.range(5000).selectExpr("id % 4999 AS id", "'a' AS f_name", "'b' AS l_name")
+    found = integrity.constraint_findings("users", users)
+    assert [tuple(r) for r in found.collect()] == [("users", 0, "id", "repeated_id")]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
