@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.rows import once_by_id
 from forumlens.operators import writes
 from forumlens.sources.schema import SAVE_TARGETS
 from forumlens.sources.sinks import fresh_dir, write_new
@@ -59,7 +60,7 @@ def apply_edge_saves(spark: SparkSession, base: str, out: str | None = None) ->
     tables = []
     for batch_name in ("like_saves", "follow_saves"):
         name = SAVE_TARGETS[batch_name]
-        stored = read_forum_table(spark, base, name).dropDuplicates(["id"])
+        stored = once_by_id(read_forum_table(spark, base, name))
         result = writes.apply_saves(batch_name, stored, read_batch(spark, base, batch_name))
         write_new(result.refused, f"{out}/refused_{batch_name}")
         tables.append(write_new(result.table, table_path(out, name)).select(F.lit(name).alias("table_name"), "id", "user_id", "question_id"))

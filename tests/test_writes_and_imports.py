@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions import ranking
 from forumlens.operators import imports, writes
-from forumlens.sources.schema import EDGE_IMPORTS, QUESTION_IMPORTS, REPLY_IMPORTS, REPLY_SAVES, USER_SAVES
+from forumlens.sources.schema import EDGE_IMPORTS, EDGE_SAVES, QUESTION_IMPORTS, REPLY_IMPORTS, REPLY_SAVES, USER_SAVES
 from tests.fixtures import EDGE, forum
 
 T = dt.datetime(2026, 1, 5, 12, 0, 0)
@@ -59,6 +59,20 @@ def test_ranged_top_n_keeps_every_row_in_order(spark, monkeypatch):
     assert [(r["n"], r["id"]) for r in sorted(ranked, key=lambda r: r["rank"])] == expect
 
 
+def test_latest_so_far_is_worked_out_in_all_shuffle_partitions(spark):
+    rows = spark.range(2000).selectExpr("id % 7 AS user_id", "id AS at", "IF(id % 14 < 7, id, NULL) AS seen")
+    found = ranking.latest_so_far(rows, "user_id", ["at"], "seen", "latest")
+    assert found.where("latest = IF(at % 14 < 7, at, at - 7)").count() == 2000
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stored_edges_are_shuffled_before_they_are_deduplicated(spark):
+    edges = spark.range(3000).selectExpr("id % 2500 AS id", "id % 2500 AS user_id", "1L AS question_id")
+    saves = spark.createDataFrame([], EDGE_SAVES)
+    table = writes.apply_saves("like_saves", edges, saves).table
+    assert table.count() == 2500 and table.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_running_max_before_uses_lower_seq_only(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(1, 400)], "seq bigint, v bigint")
     got = {r["seq"]: r["m"] for r in ranking.running_max_before(df, "seq", "v", "m").collect()}
