@@ -16,11 +16,11 @@ files, so they can lie in any store it reaches, and a failed or repeated task le
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,9 +57,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     block_end = np.minimum((at // BLOCK + 1) * BLOCK, n)
     chosen = np.zeros(n, dtype=np.uint8)
     for selector in range(15, 0, -1):  # from few ids to many, so the fullest word that fits stays
-        too_wide = np.concatenate(([0], np.cumsum((ids >> np.uint64(BITS[selector])) != 0)))
-        end = at + COUNTS[selector]
-        chosen[(end <= block_end) & (too_wide[np.minimum(end, n)] == too_wide[:-1])] = selector
+        narrow, count = np.flatnonzero(ids >> np.uint64(BITS[selector]) == 0), COUNTS[selector]
+        last = narrow[count - 1:]
+        first = narrow[:len(last)]
+        chosen[first[(last - first == count - 1) & (last < block_end[first])]] = selector
     steps, starts, place = COUNTS[chosen].tolist(), [], 0
     while place < n:
         starts.append(place)
@@ -141,7 +142,6 @@ class Encoder:
     which gives the same ids where the tokenizer drops white space and merges nothing across it.
     """
 
-    WORD = re.compile(r"[^ \t\n\r]+")
     MOST_REMEMBERED = 60_000_000  # about the bytes of all remembered words
 
     def __init__(self, tokenizer: str, by_word: bool):
@@ -162,11 +162,14 @@ class Encoder:
             return self._encode(texts)
         if self._size > self.MOST_REMEMBERED:
             self._known, self._size = {}, 0
-        cut = [self.WORD.findall(text) for text in texts]
-        new = list(set().union(*cut) - self._known.keys())
+        cut = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        places = cut.flatten().dictionary_encode()
+        words = places.dictionary.to_pylist()
+        new = [word for word in words if word not in self._known]
         self._known.update(zip(new, self._encode(new)))
         self._size += sum(map(len, new)) + 150 * len(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in cut]
+        ids = pa.array(map(self._known.__getitem__, words), pa.binary()).take(places.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"").to_pylist()
 
 
 def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None, by_word: bool = False) -> None:
@@ -183,14 +186,14 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, partition, number = Encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
         doc_ids, documents, size = [], [], 0
-        for batch in slices(batches, 64):
-            doc_ids += batch.column("doc_id").to_pylist()
-            added = [ids + end for ids in encoder(batch.column("text").to_pylist())]
-            documents += added
-            size += sum(map(len, added))
-            if size >= 4 * RECORD_IDS:
-                yield pa.RecordBatch.from_pydict({"record": [record_bytes((partition, number), doc_ids, documents)]})
-                doc_ids, documents, size, number = [], [], 0, number + 1
+        for batch in slices(batches):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text").to_pylist())):
+                doc_ids.append(doc_id)
+                documents.append(ids + end)
+                size += len(documents[-1])
+                if size >= 4 * RECORD_IDS:
+                    yield pa.RecordBatch.from_pydict({"record": [record_bytes((partition, number), doc_ids, documents)]})
+                    doc_ids, documents, size, number = [], [], 0, number + 1
         if documents:
             yield pa.RecordBatch.from_pydict({"record": [record_bytes((partition, number), doc_ids, documents)]})
 
