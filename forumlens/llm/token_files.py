@@ -16,7 +16,9 @@ files, so they can lie in any store it reaches, and a failed or repeated task le
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([60, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 NULL_ID = np.uint64(1 << 63)
 HEADER = 6
+LETTER_AND_MARK = "([A-Za-z])([.,;:!?])"
 
 
 def _places(starts: np.ndarray, count: int) -> np.ndarray:
@@ -47,20 +50,29 @@ def _shifts(selector: int) -> np.ndarray:
     return (np.arange(COUNTS[selector]) * BITS[selector]).astype("<u8")
 
 
+def _runs(true: np.ndarray, count: int) -> np.ndarray:
+    """Whether ``count`` values in a row are true, from each place on that has as many."""
+    size = 1
+    while size < count:
+        step = min(size, count - size)
+        true, size = true[:-step] & true[step:], size + step
+    return true
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code unsigned 64-bit ids as ``(words, first word of each block, wide ids)``.
 
     A word takes as many ids as fit and never reaches into the next block.
     """
     n = len(ids)
-    at = np.arange(n)
-    block_end = np.minimum((at // BLOCK + 1) * BLOCK, n)
+    room = BLOCK - np.arange(n, dtype=np.int32) % BLOCK
     chosen = np.zeros(n, dtype=np.uint8)
     for selector in range(15, 0, -1):  # from few ids to many, so the fullest word that fits stays
-        narrow, count = np.flatnonzero(ids >> np.uint64(BITS[selector]) == 0), COUNTS[selector]
-        last = narrow[count - 1:]
-        first = narrow[:len(last)]
-        chosen[first[(last - first == count - 1) & (last < block_end[first])]] = selector
+        narrow = ids < np.uint64(1 << int(BITS[selector]))
+        if not narrow.any():
+            break
+        fits = _runs(narrow, COUNTS[selector])
+        chosen[:len(fits)][fits & (room[:len(fits)] >= COUNTS[selector])] = selector
     steps, starts, place = COUNTS[chosen].tolist(), [], 0
     while place < n:
         starts.append(place)
@@ -75,7 +87,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         else:
             group = ids[_places(starts[mine], COUNTS[selector])]
             words[mine] = np.bitwise_or.reduce(group << _shifts(selector), axis=1)
-    return words | selectors.astype("<u8") << np.uint64(60), np.searchsorted(starts, at[::BLOCK]), ids[starts[selectors == 0]]
+    return words | selectors.astype("<u8") << np.uint64(60), np.searchsorted(starts, np.arange(0, n, BLOCK)), ids[starts[selectors == 0]]
 
 
 def unpack(words: np.ndarray, wide: np.ndarray) -> np.ndarray:
@@ -140,38 +152,74 @@ class Encoder:
 
     With ``by_word``, texts are cut at ASCII white space and each different word is encoded once,
     which gives the same ids where the tokenizer drops white space and merges nothing across it.
+    Marks like a comma are words of their own where the tokenizer keeps them apart from letters.
     """
 
-    MOST_REMEMBERED = 60_000_000  # about the bytes of all remembered words
+    MOST_REMEMBERED = 90_000_000  # about the bytes of the words met lately, and of those met before them
+    TOGETHER = 64
 
     def __init__(self, tokenizer: str, by_word: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self._tokenizer, self._by_word = Tokenizer.from_str(tokenizer), by_word
-        self._known: dict[str, bytes] = {}
+        self._marks_apart = by_word and self._keeps_marks_apart()
+        self._lately: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         self._size = 0
 
+    def _keeps_marks_apart(self) -> bool:
+        before = self._tokenizer.pre_tokenizer
+        pieces = [piece for piece, _ in before.pre_tokenize_str("a.b,c;d:e!f?")] if before else []
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return len(pieces) == 12 and not any(re.search(LETTER_AND_MARK, token.content) for token in added)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Some are encoded together, which is faster, and told apart by where they start."""
+        groups, ids_of = [words[i:i + self.TOGETHER] for i in range(0, len(words), self.TOGETHER)], []
+        for group, found in zip(groups, self._tokenizer.encode_batch(list(map(" ".join, groups)), add_special_tokens=False)):
+            starts = np.cumsum([0, *[len(word) + 1 for word in group]])
+            stops = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            ids_of += [ids[start:stop] for start, stop in zip(stops, stops[1:])]
+        return ids_of
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, from memory where they were met lately."""
+        if self._size > self.MOST_REMEMBERED:
+            self._before, self._lately, self._size = self._lately, {}, 0
+        missing = [word for word in words if word not in self._lately]
+        new = [word for word in missing if word not in self._before]
+        self._lately.update((word, self._before[word]) for word in missing if word in self._before)
+        for start in range(0, len(new), 256):
+            some = new[start:start + (256)]
+            self._lately.update(zip(some, self._encode_words(some)))
+        self._size += sum(map(len, missing)) + 150 * len(missing)
+        return [self._lately[word] for word in words]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self._by_word:
             return self._encode(texts)
-        if self._size > self.MOST_REMEMBERED:
-            self._known, self._size = {}, 0
-        cut = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        spaced = pa.array(texts, pa.string())
+        if self._marks_apart:
+            spaced = pc.replace_substring_regex(spaced, LETTER_AND_MARK, r"\1 \2")
+        cut = pc.ascii_split_whitespace(spaced)
         places = cut.flatten().dictionary_encode()
-        words = places.dictionary.to_pylist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        self._size += sum(map(len, new)) + 150 * len(new)
-        ids = pa.array(map(self._known.__getitem__, words), pa.binary()).take(places.indices)
+        ids = pa.array(self._ids_of(places.dictionary.to_pylist()), pa.binary()).take(places.indices)
         return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"").to_pylist()
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, by_word: bool) -> Encoder:
+    """Kept by each Python worker, so that later tasks find the words of earlier ones."""
+    return Encoder(tokenizer, by_word)
+
+
 def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None, by_word: bool = False) -> None:
     """Write the token ids of every whole text to a new folder, in ascending order of ``doc_id``.
 
@@ -184,9 +232,9 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None =
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition, number = Encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
+        encoder, partition, number = _encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
         doc_ids, documents, size = [], [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, 1024):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
                 documents.append(ids + end)

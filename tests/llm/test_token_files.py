@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from forumlens.llm import token_files
 from forumlens.sources.sinks import fresh_dir
@@ -48,6 +48,29 @@ def test_words_apart_give_the_ids_of_the_whole_text(parts):
     assert np.frombuffer(BY_WORD([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(st.sampled_from(list("aZé.,;:!?'\"1 <|>\u0301\x02\u00a0"))))
+def test_marks_beside_letters_give_the_ids_of_the_whole_text(text):
+    assert np.frombuffer(BY_WORD([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(monkeypatch):
+    encoder, encoded = token_files.Encoder(TOKENIZER.to_str(), by_word=True), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: encoded.extend(words) or encode(words))
+    monkeypatch.setattr(encoder, "MOST_REMEMBERED", 1)  # so that only words of the last two calls are known
+    for text in ["one one, one. one!", "one, two", "two one"]:
+        assert np.frombuffer(encoder([text])[0], "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert sorted(encoded) == ["!", ",", ".", "one", "two"]
+
+
+def test_marks_stay_where_the_tokenizer_joins_them_to_letters():
+    joining = Tokenizer(models.WordLevel({"?": 0, "end": 1, "end.": 2}, unk_token="?"))
+    joining.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    found = token_files.Encoder(joining.to_str(), by_word=True)(["the end. end"])
+    assert np.frombuffer(found[0], "<u4").tolist() == [0, 2, 1]
+
+
 def test_files_round_trip(spark):
     texts = ["two words", None, "", "  ", "long " * 90_000, "x" * 5_000, "two words"] + [f"number {i}" for i in range(300)]
     rows = [(None if i == 3 else 1_000 - i if i != 6 else 994, t, "kept out", -1) for i, t in enumerate(texts)]
