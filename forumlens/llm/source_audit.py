@@ -1,7 +1,8 @@
 """How the sources of a language differ from each other and from the language in what words they use.
 
-Terms carry their language, so one CountVectorizer keeps an exact vocabulary for every language by the
-number of its own documents.  The sparse document vectors are summed by language and source.
+Tasks count the words of blocks of documents, and send each term to the one of many buckets that sums it up
+and drops it if too few documents of its language have it.  Terms carry their language, so one CountVectorizer
+numbers the vocabularies of all languages, and its sparse vectors hold the terms of each source.
 Each group then gives each term of its language a smoothed share p of its words, in parts per
 1,000,000,000; ``(p - q)**2 / (p + q)``, rounded down, is how far two shares differ.
 
@@ -15,32 +16,90 @@ nothing else that grows with the documents does.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
+from functools import partial
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm.language_model import words_of
+from forumlens.llm.text import slices
 from forumlens.sources.sinks import fresh_dir, write_new
 
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII except letters
+# Lower-cases A-Z and puts a space for all other ASCII; bytes of other characters stay.
+LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
+BLOCK_BYTES = 12_000_000
 ALL_TERMS = 2**31 - 1
 SCALE = 1_000_000_000
 GROUP = ["lang", "source"]
-
-
-def qualified_terms(text: str, lang: str) -> Column:
-    """The terms of a text with A-Z lower-cased, each after its language and a space.
-
-    ``lower`` is the faster way, but changes letters beyond ASCII too.
-    """
-    def qualified(term: Column) -> Column:
-        lowered = F.when(F.length(term) == F.octet_length(term), F.lower(term)).otherwise(
-            F.translate(term, string.ascii_uppercase, string.ascii_lowercase))
-        return F.concat(lang, F.lit(" "), lowered)
-
-    return F.transform(F.array_remove(F.split(text, BETWEEN_TERMS), ""), qualified)
+COUNTED = "_bucket int, lang array<string>, source array<string>, term array<string>, times array<bigint>, docs array<bigint>"
+LISTS = "lang string, source string, n bigint, _words array<string>"
+
+
+def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values of a column, and the number of each row's value."""
+    coded = column.combine_chunks().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Documents in runs of about ``BLOCK_BYTES``."""
+    held, size = [], 0
+    for part in slices(batches):
+        held.append(part)
+        size += part.nbytes
+        if size >= BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block and bucket, the terms of each source: how often they occur, and in how many documents."""
+    for docs in _blocks(batches):
+        words, doc = words_of([text.translate(LETTERS) for text in docs["text"].cast(pa.binary()).to_pylist()])
+        terms, word = words.dictionary, words.indices.to_numpy()
+        size = max(1, len(terms))
+        (langs, lang), (sources, source) = (_numbered(docs[c]) for c in GROUP)
+        group = lang * len(sources) + source
+        # Both have the same pairs of a group and a term, in the same order.
+        pairs, times = np.unique(group[doc] * size + word, return_counts=True)
+        in_doc, _ = np.unique(doc * size + word, return_counts=True)
+        _, n_docs = np.unique(group[in_doc // size] * size + in_doc % size, return_counts=True)
+        bucket = np.array([crc32(t) % buckets for t in terms.to_pylist()], np.int32)[pairs % size]
+        order = np.argsort(bucket, kind="stable")
+        bucket, (group, term) = bucket[order], np.divmod(pairs[order], size)
+        lang, source = np.divmod(group, len(sources))
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = pa.array(np.append(starts, len(bucket)), pa.int32())
+        columns = [langs.take(pa.array(lang)), sources.take(pa.array(source)), terms.view(pa.string()).take(pa.array(term)),
+                   pa.array(times[order]), pa.array(n_docs[order])]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *(pa.ListArray.from_arrays(ends, c) for c in columns)],
+                                         ["_bucket", *GROUP, "term", "times", "docs"])
+
+
+def _kept_lists(counted: pa.Table, min_docs: int) -> pa.Table:
+    """For each source, lists of the kept terms that occur ``n`` times in it, each after its language and a space."""
+    (langs, lang), (sources, source), (terms, term) = (_numbered(pc.list_flatten(counted[c])) for c in (*GROUP, "term"))
+    times, docs = (pc.list_flatten(counted[c]).to_numpy() for c in ("times", "docs"))
+    _, place = np.unique(lang * len(terms) + term, return_inverse=True)
+    kept = (np.bincount(place, docs) >= min_docs)[place]
+    pairs, place = np.unique(((lang * len(sources) + source) * len(terms) + term)[kept], return_inverse=True)
+    n = np.bincount(place, times[kept]).astype(np.int64)
+    group, term = np.divmod(pairs, len(terms))
+    order = np.lexsort((n, group))
+    n, group, term = n[order], group[order], term[order]
+    starts = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(n, prepend=0) != 0))
+    lang, source = np.divmod(group, len(sources))
+    words = pc.binary_join_element_wise(langs.take(pa.array(lang)), terms.take(pa.array(term)), " ")
+    return pa.table([langs.take(pa.array(lang[starts])), sources.take(pa.array(source[starts])), pa.array(n[starts]),
+                     pa.ListArray.from_arrays(pa.array(np.append(starts, len(n)), pa.int32()), words)], [*GROUP, "n", "_words"])
 
 
 def _share(count: str | Column, total: str, kept_terms: str) -> Column:
@@ -58,11 +117,11 @@ def _apart(p: Column | str, q: Column | str) -> Column:
 def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """``lang, source, _term, n`` of kept terms that a group holds, and ``_term, term``; both stored."""
     spark = docs.sparkSession
-    words = docs.select(*GROUP, qualified_terms("text", "lang").alias("_words"))
-    model = CountVectorizer(inputCol="_words", outputCol="_vector", minDF=min_docs, vocabSize=ALL_TERMS).fit(words)
-    vector = F.unwrap_udt("_vector")
-    entries = model.transform(words).select(*GROUP, F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("_term", "_n"))
-    counts = entries.groupBy(*GROUP, "_term").agg(F.sum(F.col("_n").cast("bigint")).alias("n"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = docs.select("text", *GROUP).mapInArrow(partial(_counted, buckets=buckets), COUNTED)
+    lists = write_new(counted.groupBy("_bucket").applyInArrow(lambda held: _kept_lists(held, min_docs), LISTS), fresh_dir(spark, "term-lists"))
+    model = CountVectorizer(inputCol="_words", outputCol="_vector", vocabSize=ALL_TERMS).fit(lists)
+    counts = model.transform(lists).select(*GROUP, F.explode(F.unwrap_udt("_vector")["indices"]).alias("_term"), "n")
     vocabulary = model.vocabulary
     names = spark.createDataFrame(pa.table({"_term": pa.array(range(len(vocabulary)), pa.int32()), "_word": pa.array(vocabulary, pa.string())}))
     # A term holds no space, its language may.

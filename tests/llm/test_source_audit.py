@@ -3,7 +3,9 @@
 import os
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.llm import jobs, source_audit
 
@@ -33,3 +35,29 @@ def test_odd_rows(spark, tmp_path):
     assert sorted(found) == sorted(expected(f"read_parquet('{path}/*.parquet')"))
     assert ("de", "a", "pair", "b", 0, 1) in found and ("it", "s0", "pair", "s1", 0, 1) in found
     assert source_audit.divergence(table.limit(0)).count() == 0
+
+
+def test_vocabulary_is_made_of_summed_terms(spark, monkeypatch):
+    """It takes each term of a source once, not every word of every text."""
+    taken = []
+
+    class Watched(source_audit.CountVectorizer):
+        def fit(self, dataset, params=None):
+            taken.append(dataset.select(F.sum(F.size("_words"))).first()[0])
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(source_audit, "CountVectorizer", Watched)
+    rows = [("one two two" if i % 2 else "one three", "en", "ab"[i % 2]) for i in range(400)]
+    found = source_audit.divergence(spark.createDataFrame(rows, "text string, lang string, source string")).collect()
+    assert taken == [4]
+    assert {(r["source"], r["item"]) for r in found if r["part"] == "term"} == {("a", "one"), ("a", "three"), ("b", "two")}
+
+
+def test_documents_are_counted_over_blocks(monkeypatch):
+    monkeypatch.setattr(source_audit, "BLOCK_BYTES", 1)
+    texts = [" ".join(["all"] + ["ten ten"] * (i % 60 == 0) + ["nine"] * (i % 60 == 1 and i > 1)) for i in range(600)]
+    docs = pa.table({"text": texts, "lang": ["en"] * 600, "source": ["a", "b"] * 300})
+    counted = list(source_audit._counted(iter(docs.to_batches()), buckets=1))
+    assert len(counted) == 3
+    lists = source_audit._kept_lists(pa.Table.from_batches(counted), min_docs=10).to_pylist()
+    assert sorted((r["source"], r["n"], r["_words"]) for r in lists) == [("a", 20, ["en ten"]), ("a", 300, ["en all"]), ("b", 300, ["en all"])]
